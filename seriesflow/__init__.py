@@ -20,3 +20,22 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def ship_code_by_value() -> None:
+    """Send this package's code to Python workers inside the pickled functions.
+
+    UDFs and grouped-map functions refer to code in this package; pickling it
+    by value means executors need neither the package installed nor a
+    particular working directory.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+ship_code_by_value()
