@@ -78,11 +78,16 @@ def shuffle_split(df: DataFrame, key_cols: list[str] | str = "series_id", seed:
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pair feature and label files on (split, seq_no); both must be readable."""
-    return (features.where(F.col("values").isNotNull()).select("split", "seq_no", "values")
+    """Pair feature and label files on (split, seq_no); both must be readable.
+
+    Other feature columns (such as ``modified_at``) are kept after the four
+    pair columns.
+    """
+    extra = [c for c in features.columns if c not in ("split", "seq_no", "values", "label")]
+    return (features.where(F.col("values").isNotNull())
             .join(labels.where(F.col("label").isNotNull()).select("split", "seq_no", "label"),
                   ["split", "seq_no"])
-            .select("split", "seq_no", "values", "label"))
+            .select("split", "seq_no", "values", "label", *extra))
 
 
 def select_split(pairs: DataFrame, split: str, lo: int, hi: int) -> DataFrame:

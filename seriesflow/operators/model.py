@@ -164,7 +164,9 @@ def arg_max(probs: Column | str) -> Column:
 
 def class_name_of(prediction: Column | str, names: tuple[str, ...]) -> Column:
     lookup = F.array(*[F.lit(n) for n in names])
-    return F.element_at(lookup, col_of(prediction) + 1)
+    # The explicit null branch keeps the result nullable: element_at over a
+    # literal array is otherwise taken as never null.
+    return F.when(col_of(prediction).isNotNull(), F.element_at(lookup, col_of(prediction) + 1))
 
 
 def predict(df: DataFrame, model: ChartModel, values: str = "values",
@@ -208,7 +210,8 @@ def register_classifier(spark: SparkSession, name: str, model: ChartModel,
     # transform over a one-element array binds the probabilities to p, so the
     # network runs once per row while p is read twice.
     body = (f"element_at(transform(array({probs}), "
-            f"p -> element_at(array({names}), array_position(p, array_max(p)))), 1)")
+            f"p -> CASE WHEN p IS NOT NULL THEN element_at(array({names}), "
+            f"CAST(array_position(p, array_max(p)) AS INT)) END), 1)")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(payload STRING) RETURNS STRING "
               f"RETURN {body}")
     return name

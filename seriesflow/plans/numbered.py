@@ -23,7 +23,8 @@ def read_label_files(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_labels(spark: SparkSession, base: str) -> DataFrame:
     """Feature files paired with the label file of the same split and number."""
-    return ds.attach_labels(numbered_features(spark, base), numbered_labels(spark, base))
+    return (ds.attach_labels(numbered_features(spark, base), numbered_labels(spark, base))
+            .select("split", "seq_no", "values", "label"))
 
 
 def select_split_range(spark: SparkSession, base: str) -> DataFrame:

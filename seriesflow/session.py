@@ -8,7 +8,6 @@ we choose a fresh local folder ourselves.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,9 +67,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty, uniquely named folder under the shared work folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    """A new, uniquely named path under the shared work folder (not yet created)."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

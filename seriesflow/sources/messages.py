@@ -31,6 +31,21 @@ KEY_VALUE_SCHEMA = T.StructType([
 ])
 
 
+def split_file_path(path: str) -> tuple[str, str | None]:
+    """(parent folder, file name) when ``path`` is a single file, else (path, None)."""
+    from pyarrow import fs
+
+    try:
+        filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+        info = filesystem.get_file_info(inner)
+    except (OSError, ValueError):
+        return path, None
+    if info.type != fs.FileType.File:
+        return path, None
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return parent, name
+
+
 def read_messages(spark: SparkSession, source: str, streaming: bool = False,
                   fmt: str = "parquet", max_per_trigger: int | None = None,
                   starting_offsets: str = "earliest", options: dict | None = None) -> DataFrame:
@@ -49,6 +64,12 @@ def read_messages(spark: SparkSession, source: str, streaming: bool = False,
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load()
     if streaming:
+        folder, name = split_file_path(source)
+        if name:
+            # A file stream source watches a folder; one file is the folder
+            # filtered down to that file's name.
+            source = folder
+            opts.setdefault("pathGlobFilter", name)
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**opts)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
