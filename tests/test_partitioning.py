@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from seriesflow.operators.dataset import assign_minibatches, shuffle_split, split_counts
@@ -89,3 +91,17 @@ def test_assembly_ignores_copies_and_arrival_order(spark):
         .select("point_id", "series_id", F.timestamp_seconds("t").alias("ts"), "value")
     got = assemble_readings(df.repartition(5).orderBy(F.rand(1)), length=60).collect()
     assert len(got) == 1 and got[0]["values"] == [float(k) for k in range(60)]
+
+
+def test_text_files_read_in_line_order(spark, scratch):
+    from seriesflow.sources.corpus import read_text_lines
+
+    # Made-up corpus files for the test: CRLF line ends, blank and space-only lines.
+    Path(f"{scratch}/a.data").write_text("  1 2 3\r\n\r\n4 5 6\r\n   \r\n7 8 9\r\n", newline="")
+    Path(f"{scratch}/b.data").write_text("10 20\n\n30 40\n", newline="")
+    lines = read_text_lines(spark, f"{scratch}/*.data")
+    got = collect_sorted(read_series_text(lines), "file_name", "line_ordinal")
+    names = sorted({r[0] for r in got})
+    assert [(names.index(f), k, v) for f, k, v in got] == [
+        (0, 0, [1.0, 2.0, 3.0]), (0, 1, [4.0, 5.0, 6.0]), (0, 2, [7.0, 8.0, 9.0]),
+        (1, 0, [10.0, 20.0]), (1, 1, [30.0, 40.0])]
