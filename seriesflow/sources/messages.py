@@ -25,11 +25,6 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("timestampType", T.IntegerType()),
 ])
-KEY_VALUE_SCHEMA = T.StructType([
-    T.StructField("key", T.BinaryType()),
-    T.StructField("value", T.BinaryType()),
-])
-
 
 def split_file_path(path: str) -> tuple[str, str | None]:
     """(parent folder, file name) when ``path`` is a single file, else (path, None)."""
