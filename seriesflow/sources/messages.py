@@ -26,6 +26,7 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+
 def split_file_path(path: str) -> tuple[str, str | None]:
     """(parent folder, file name) when ``path`` is a single file, else (path, None)."""
     from pyarrow import fs
