@@ -86,12 +86,16 @@ def decode_messages(messages: DataFrame, length: int = 60, on_invalid: str = "fa
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
-    text = sql_text("value")
     keep_cols = [c for c in keep if c in messages.columns]
-    return messages.select(
-        *keep_cols,
-        F.expr(sql_text("key")).alias("key"),
-        F.expr(sql_decoded(text, length, on_invalid)).alias("values"))
+    judged = with_outcome(messages.select(*keep_cols, "key", "value"), length=length)
+    valid = F.col("reason").isNull()
+    if on_invalid == "null":
+        values = F.when(valid, F.col("_numbers"))
+    else:
+        values = F.when(valid, F.col("_numbers")).otherwise(F.raise_error(F.concat(
+            F.lit("invalid payload ("), F.col("reason"), F.lit("): "),
+            F.coalesce(F.substring("_text", 1, 80), F.lit("NULL")))))
+    return judged.select(*keep_cols, F.expr(sql_text("key")).alias("key"), values.alias("values"))
 
 
 def message_outcomes(messages: DataFrame, length: int = 60) -> DataFrame:
