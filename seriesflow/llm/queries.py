@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import decontamination, simhash
+from seriesflow.llm import decontamination, language, simhash, toxicity
+from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
 
@@ -20,3 +21,20 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents for toxicity, learning from two thirds of the labelled ones."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    learnt = docs.where(fold("doc_id", 3) != 1).join(read_table(spark, base, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_lexicon(learnt), score_col="score")
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Identify the language of all documents, learning from four fifths of them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
+    profiles = language.fit_profiles(docs.where(fold("doc_id", 5) != 0))
+    return language.identify_language(docs.drop("lang"), profiles, score_col="score").select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
