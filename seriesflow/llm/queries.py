@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import decontamination, language, simhash, toxicity
+from seriesflow.llm import decontamination, language, quality, simhash, toxicity
 from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
@@ -38,3 +38,12 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     profiles = language.fit_profiles(docs.where(fold("doc_id", 5) != 0))
     return language.identify_language(docs.drop("lang"), profiles, score_col="score").select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents for quality, learning from three quarters of the labelled ones."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    learnt = docs.where(fold("doc_id", 4) != 2).join(read_table(spark, base, "labels").select("doc_id", "quality"), "doc_id")
+    scored = quality.score_quality(docs, quality.fit_rules(learnt), score_col="score")
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
