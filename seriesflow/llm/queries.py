@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import decontamination, language, quality, simhash, toxicity
+from seriesflow.llm import chunking, decontamination, language, quality, simhash, toxicity
 from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
@@ -47,3 +47,8 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     scored = quality.score_quality(docs, quality.fit_rules(learnt), score_col="score")
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint all documents by chunks, and compare each with an edited copy and its successor."""
+    return chunking.compare_with_edits(read_table(spark, base, "documents"))
