@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.numbers import format_numbers, strict_double, strip_edges
+from seriesflow.sources.storage import open_storage, qualified
 
 SPLITS = ("train", "validate", "test")
 LEFTOVER_FROM = 100_000_000
@@ -86,12 +87,11 @@ def read_numbered_tree(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
 
 def ensure_empty(root: str) -> None:
-    """Refuse to write into a folder that already holds files."""
+    """Refuse to write into a qualified folder that already holds files."""
     from pyarrow import fs
 
-    filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + root)
-    listing = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=False))
-    if listing:
+    filesystem, base = open_storage(root)
+    if filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True)):
         raise FileExistsError(f"{root} is not empty; write numbered files to a fresh folder")
 
 
@@ -102,15 +102,13 @@ def write_numbered_files(df: DataFrame, root: str) -> int:
     so no files of an earlier run can be mixed in.  Numbers are written as
     decimal text that reads back as the same doubles.
     """
-    ensure_empty(root)
-    base = root.rstrip("/")
+    base = qualified(df.sparkSession, root).rstrip("/")
+    ensure_empty(base)
     rows = df.select("split", "seq_no", F.col("label").cast("string").alias("label_text"),
                      format_numbers("values", "\n").alias("feature_text"))
 
     def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, prefix = fs.FileSystem.from_uri(base if "://" in base else "file://" + base)
+        filesystem, prefix = open_storage(base)
         made: set[str] = set()
         written = 0
         for pdf in batches:
