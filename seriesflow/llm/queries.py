@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chunking, decontamination, language, quality, simhash, toxicity
+from seriesflow.llm import chunking, decontamination, language, quality, simhash, toxicity, warc
 from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
@@ -52,3 +52,9 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def document_chunks(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint all documents by chunks, and compare each with an edited copy and its successor."""
     return chunking.compare_with_edits(read_table(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives, equal payloads once, and list the records read back."""
+    return warc.archive_pages(read_table(spark, base, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
