@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chunking, decontamination, language, quality, simhash, toxicity, warc
+from seriesflow.llm import chunking, decontamination, language, packing, quality, simhash, toxicity, warc
 from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
@@ -58,3 +60,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write all pages to web archives, equal payloads once, and list the records read back."""
     return warc.archive_pages(read_table(spark, base, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 ids."""
+    return packing.pack_documents(read_table(spark, base, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
