@@ -90,18 +90,12 @@ def _find_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) ->
             .select(*KEY, "start", F.lit(window).alias("width"), "items"))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4,
-                  id_col: str = "doc_id", text_col: str = "text",
-                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``(doc_id, n_words, n_hit, items)`` per document: words inside benchmark windows, and whose they are.
+def _same(a: str, b: str) -> Column:
+    return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
 
-    ``items`` is a sorted array of item ids as text.  Null and empty texts have no
-    words and hit nothing; items without words are left out.  A null item id marks
-    words as hit but isn't listed.  Repeated rows come back as often as they came in.
-    An empty benchmark hits nothing.  Other columns are ignored.
-    """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn(
-        "text_hash", F.xxhash64("text"))
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, item_col: str, item_text_col: str) -> DataFrame:
+    """``(doc_id, text_hash, n_hit, items)`` for each document that repeats a benchmark window."""
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"),
                              words_of(F.col(item_text_col)).alias("words")).where(F.size("words") > 0)
     short = [r[0] for r in items.where(F.size("words") < window).select(F.size("words")).distinct().collect()]
@@ -113,10 +107,34 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
            .distinct().groupBy(*KEY).agg(F.count("*").alias("n_hit")))
     named = (found.groupBy(*KEY).agg(F.collect_set("items").alias("items"))
              .select(*KEY, F.sort_array(F.array_distinct(F.flatten("items"))).alias("items")))
-    same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (
-        F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
-    results = hit.alias("a").join(named.alias("b"), same("a", "b")).select("a.doc_id", "a.text_hash", "n_hit", "items")
+    return hit.alias("a").join(named.alias("b"), _same("a", "b")).select("a.doc_id", "a.text_hash", "n_hit", "items")
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4,
+                  id_col: str = "doc_id", text_col: str = "text",
+                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """``(doc_id, n_words, n_hit, items)`` per document: words inside benchmark windows, and whose they are.
+
+    ``items`` is a sorted array of item ids as text.  Null and empty texts have no
+    words and hit nothing; items without words are left out.  A null item id marks
+    words as hit but isn't listed.  Repeated rows come back as often as they came in.
+    An empty benchmark hits nothing.  Other columns are ignored.
+    """
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn(
+        "text_hash", F.xxhash64("text"))
+    hits = _hits(docs, benchmark, window, gram, item_col, item_text_col)
     counted = docs.select(*KEY, count_words(F.col("text")).alias("n_words"))
-    return counted.alias("d").join(results.alias("r"), same("d", "r"), "left").select(
+    return counted.alias("d").join(hits.alias("r"), _same("d", "r"), "left").select(
         "d.doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4,
+                      id_col: str = "doc_id", text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """``docs`` without those that repeat a window of a benchmark item."""
+    keyed = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn(
+        "text_hash", F.xxhash64("text"))
+    hits = stored(_hits(keyed, benchmark, window, gram, item_col, item_text_col).select(*KEY), "contaminated")
+    return docs.join(hits, docs[id_col].eqNullSafe(hits.doc_id) & (F.xxhash64(docs[text_col]) == hits.text_hash),
+                     "left_anti")

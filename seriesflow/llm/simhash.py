@@ -52,16 +52,17 @@ def text_fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, bits)``: one row per document, its fingerprint as a signed 64-bit number."""
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    """``(doc_id, text_hash, bits)`` per document: a hash that tells texts apart, and the fingerprint as a signed number."""
+    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([text_fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
-                                             names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(values.view(np.int64))],
+                                             names=["doc_id", "text_hash", "bits"])
 
-    return source.mapInArrow(compute, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, bits long")
+    kind = source.schema["doc_id"].dataType.simpleString()
+    return source.mapInArrow(compute, f"doc_id {kind}, text_hash long, bits long")
 
 
 def link_shard(values: list[int], radius: int) -> list[tuple[int, int]]:
@@ -163,6 +164,16 @@ def near_links(distinct: DataFrame, radius: int, max_shard: int = MAX_SHARD) ->
             .mapInArrow(search, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every document, and ``(bits, root)``: the group of every fingerprint."""
+    marked = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    distinct = stored(marked.select("bits").distinct(), "distinct-fingerprints")
+    reached = connected_components(near_links(distinct, radius))
+    roots = distinct.join(reached, distinct.bits == reached.node, "left").select(
+        "bits", F.coalesce("component", "bits").alias("root"))
+    return marked, stored(roots, "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: every document with its near-duplicate group.
@@ -173,12 +184,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4,
     and a group without any id has a null ``component_id``.  An empty table gives
     an empty result.  Other columns of ``docs`` are ignored.
     """
-    marked = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    reached = connected_components(near_links(distinct.select("bits"), radius))
-    rooted = distinct.join(reached, distinct.bits == reached.node, "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("bits", "component_id")
+    marked, roots = _grouped(docs, shingle, radius, id_col, text_col)
+    first = marked.groupBy("bits").agg(F.min("doc_id").alias("first")).join(roots, "bits")
+    smallest = first.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = roots.join(smallest, "root").select("bits", "component_id")
     return marked.join(groups, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest id.
+
+    A row without id stays only if no row of its group has one.  Of rows that repeat
+    both id and text one stays.
+    """
+    marked, roots = _grouped(docs, shingle, radius, id_col, text_col)
+    rooted = marked.join(roots, "bits")
+    own = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = rooted.groupBy("root").agg(F.min(own).alias("kept"))
+    surplus = stored(rooted.join(kept, "root").where(own != F.col("kept")).select("doc_id", "text_hash").distinct(),
+                     "surplus-documents")
+    repeated = stored(marked.groupBy("doc_id", "text_hash").count().where("count > 1").drop("count"), "repeated-rows")
+    same = lambda other: docs[id_col].eqNullSafe(other.doc_id) & (F.xxhash64(docs[text_col]) == other.text_hash)
+    left = docs.join(surplus, same(surplus), "left_anti")
+    if repeated.isEmpty():
+        return left
+    twice = left.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return left.join(repeated, same(repeated), "left_anti").unionByName(twice)

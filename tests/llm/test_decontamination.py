@@ -2,7 +2,7 @@
 
 import re
 
-from seriesflow.llm.decontamination import find_passages
+from seriesflow.llm.decontamination import drop_contaminated, find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -38,8 +38,12 @@ def test_hits_equal_a_search_word_by_word(spark):
     items = [("a", run), ("b", f"zero {run}"), ("b", f"zero {run}"), ("c", "Curto, aqui"), ("d", None), ("e", "..."),
              ("f", "same " * 11), ("g", "é é é é é é é é é é"), (None, "three four five six seven eight nine ten eleven twelve")]
     table = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, item_id string")
-    found = find_passages(table, spark.createDataFrame(items, "item_id string, text string"))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = find_passages(table, benchmark)
     assert sorted((tuple(r) for r in found.collect()), key=repr) == by_hand(docs, items)
+    clean = drop_contaminated(table, benchmark)
+    assert clean.columns == table.columns
+    assert sorted(r.doc_id for r in clean.collect()) == sorted(r[0] for r in by_hand(docs, items) if not r[2])
 
 
 def test_empty_tables(spark):

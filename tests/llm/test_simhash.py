@@ -6,8 +6,8 @@ import pytest
 import xxhash
 
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.simhash import (block_masks, fingerprints, link_shard, near_duplicates, near_links,
-                                    text_fingerprint)
+from seriesflow.llm.simhash import (block_masks, drop_near_duplicates, fingerprints, link_shard, near_duplicates,
+                                    near_links, text_fingerprint)
 
 
 def groups_by_hand(values, radius):
@@ -81,3 +81,7 @@ def test_documents_with_odd_rows(spark):
     assert got == sorted([(5, 3), (3, 3), (9, 3), (2, 2), (8, 2), (4, 4), (4, 4), (None, 3), (None, None)], key=repr)
     assert near_duplicates(docs.limit(0)).count() == 0
     assert fingerprints(docs).count() == len(rows)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(
+        [(3, text.upper()), (2, None), (4, "all other words here now"), (None, "nothing like the rest of them")], key=repr)
