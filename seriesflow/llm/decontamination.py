@@ -23,7 +23,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Whatever isn't a digit, an ASCII letter or a character beyond ASCII separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 KEY = ["doc_id", "text_hash"]
-TO_THE_END = 2**31 - 1
+TO_THE_END = 2**30
 
 
 def words_of(text: Column) -> Column:
@@ -59,7 +59,8 @@ def group_hashes(table: DataFrame, gram: int) -> DataFrame:
 def winnow(table: DataFrame, window: int, gram: int) -> DataFrame:
     """``table`` with a row for each distinct fingerprint ``print`` in place of ``words``."""
     least = _over_runs(group_hashes(table, gram), "hashes", window - gram + 1, lambda a, b: F.least(a, b))
-    return least.withColumn("print", F.explode(F.array_distinct("hashes"))).drop("hashes")
+    whole = F.slice("hashes", 1, F.greatest(F.size("hashes") - (window - 1), F.lit(0)))
+    return least.withColumn("print", F.explode(F.array_distinct(whole))).drop("hashes")
 
 
 def _windows(table: DataFrame, window: int, starts: Column) -> DataFrame:

@@ -51,7 +51,7 @@ def with_statistics(texts: DataFrame, text_col: str = "text") -> tuple[DataFrame
         "upper_share": _share(F.regexp_count("_text", F.lit(r"\p{Lu}")), chars),
         "symbol_share": _share(F.regexp_count("_text", F.lit(r"[^\p{L}\s]")), chars),
         "repeated_neighbours": _share(F.size(F.filter(F.zip_with(
-            "_words", F.slice("_words", 2, 2**31 - 1), lambda a, b: a == b), lambda same: same)), words),
+            "_words", F.slice("_words", 2, 2**30), lambda a, b: a == b), lambda same: same)), words),
     }
     return split.select(*texts.columns, F.inline(F.array(F.struct(
         *[c.cast("double").alias(n) for n, c in stats.items()])))), list(stats)

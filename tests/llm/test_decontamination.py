@@ -2,7 +2,7 @@
 
 import re
 
-from seriesflow.llm.decontamination import drop_contaminated, find_passages
+from seriesflow.llm.decontamination import drop_contaminated, find_passages, group_hashes, winnow
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -51,3 +51,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id string, text string")
     assert [tuple(r) for r in find_passages(docs, none).collect()] == [(1, 2, 0, [])]
     assert find_passages(docs.where("doc_id > 1"), none).count() == 0
+
+
+def test_group_hashes_cover_their_words_only(spark):
+    rows = [("a b c d e f g".split(),), ("a b c x e f g".split(),)]
+    table = spark.createDataFrame(rows, "words array<string>")
+    one, other = (r.hashes for r in group_hashes(table, 3).collect())
+    assert [a == b for a, b in zip(one, other)] == [True, False, False, False, True, True, True]
+    prints = winnow(table, 6, 3).collect()
+    assert 1 < len(prints) <= 4

@@ -31,11 +31,12 @@ def test_rules_hold_where_all_comparisons_do(spark):
 
 
 def test_statistics_of_odd_texts(spark):
-    texts = spark.createDataFrame([(None,), ("",), ("AB ab ab!",)], "text string")
+    texts = spark.createDataFrame([(None,), ("",), ("AB ab ab!",), ("a a b",)], "text string")
     measured, names = with_statistics(texts)
     rows = [r.asDict() for r in measured.collect()]
+    assert rows[3]["repeated_neighbours"] == 1 / 3
     assert all(rows[0][n] == rows[1][n] is not None for n in names)
-    assert rows[2]["upper_share"] == 2 / 9 and rows[2]["symbol_share"] == 1 / 9
+    assert rows[2]["repeated_neighbours"] == 0 and rows[2]["upper_share"] == 2 / 9 and rows[2]["symbol_share"] == 1 / 9
 
 
 def test_learns_from_labels(spark):
