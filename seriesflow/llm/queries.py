@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chunking, decontamination, language, packing, quality, simhash, toxicity, warc
+from seriesflow.llm import chunking, context_tree, decontamination, language, packing, quality, simhash, toxicity, warc
 from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
@@ -66,3 +66,11 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 ids."""
     return packing.pack_documents(read_table(spark, base, "documents"),
                                   os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents under a byte model of six sevenths of them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    scored = context_tree.score_texts(docs, docs.where(fold("doc_id", 7) != 2))
+    return scored.withColumn("held_out", fold("doc_id", 7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
