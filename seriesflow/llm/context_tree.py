@@ -28,9 +28,9 @@ END = b"\n"
 #: Bytes of context. A number holds them and the byte they precede, the latest context first.
 DEPTH = 5
 #: Contexts with a smaller share of the corpus are left to their parents; this bounds the model at any corpus size.
-SMALLEST_SHARE = 1e-7
+SMALLEST_SHARE = 5e-7
 #: Words with a larger share of the training tokens are looked up in every task; the others are joined.
-FREQUENT_SHARE = 1e-6
+FREQUENT_SHARE = 2e-7
 #: Bytes worked on at once.
 BLOCK = 1 << 21
 MIX, FREE = np.uint64(0x9E3779B97F4A7C15), np.uint64(2**64 - 1)
@@ -206,7 +206,7 @@ def build_tree(rows: list[tuple[np.ndarray, np.ndarray]]) -> TreeModel:
                 mixed, rest = mixed[parents[d - 1]], rest[parents[d - 1]]
             chance = (ones + 0.5) / (zeros + ones + 1)
             nodes.append(_node(ids >> np.uint64(8), d, ids & np.uint64(255)))
-            chances.append(mixed + rest * chance)
+            chances.append((mixed + rest * chance).astype(np.float32))
             mixed, rest = mixed + rest * weights[d] * chance, rest * (1 - weights[d])
     nothing = np.zeros(0)
     model = TreeModel(Table.of(np.concatenate(nodes), np.concatenate(chances)),
@@ -268,23 +268,24 @@ def fit_tree(texts: DataFrame, smallest_share: float = SMALLEST_SHARE) -> TreeMo
     """Learn a model from all of ``texts (text)``.
 
     Executors count every byte with its context.  A context with less than
-    ``smallest_share`` of the corpus hands its counts to the next shorter one, so at
-    most ``1 / smallest_share`` contexts of each depth reach the driver.
+    ``smallest_share`` of the corpus hands its counts to the next shorter one, down to
+    two bytes, so at most ``1 / smallest_share`` contexts of each depth reach the driver.
     """
     counts = count_in_tasks(texts, grams, "byte-contexts")
     least = smallest_share * (counts.agg(F.sum("n")).first()[0] or 0)
     rows = counts.select(F.lit(DEPTH).alias("depth"), F.shiftrightunsigned("key", 8).alias("context"),
-                         F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n")
-    for depth in range(DEPTH, 0, -1):
-        total = F.sum("n").over(Window.partitionBy("depth", "context"))
+                         F.shiftrightunsigned("key", 8 * (DEPTH - 1)).alias("latest"),
+                         F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n").repartition("latest")
+    for depth in range(DEPTH, 2, -1):  # all contexts that end alike are in one place, so nothing moves here
+        total = F.sum("n").over(Window.partitionBy("latest", "depth", "context"))
         rare = (F.col("depth") == depth) & (F.col("total") < least)
         rows = rows.withColumn("total", total).select(
             F.when(rare, depth - 1).otherwise(F.col("depth")).alias("depth"),
-            F.when(rare, F.shiftrightunsigned("context", 8)).otherwise(F.col("context")).alias("context"), "byte", "n")
-        rows = rows.groupBy("depth", "context", "byte").agg(F.sum("n").alias("n"))
+            F.when(rare, F.shiftrightunsigned("context", 8)).otherwise(F.col("context")).alias("context"),
+            "latest", "byte", "n").groupBy("latest", "depth", "context", "byte").agg(F.sum("n").alias("n"))
     kept = rows.select("depth", F.shiftleft("context", 8).bitwiseOR(F.col("byte")).alias("key"), "n").toArrow()
     depths, keys, n = (c.to_numpy() for c in kept.columns)
-    return build_tree([(keys[depths == d].astype(np.uint64), n[depths == d]) for d in range(DEPTH + 1)])
+    return build_tree([(keys[depths == d].astype(np.uint64), n[depths == d].astype(np.int64)) for d in range(DEPTH + 1)])
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

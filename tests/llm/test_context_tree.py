@@ -83,7 +83,7 @@ def test_word_model_by_brute_force_and_held_out_texts(spark, monkeypatch):
     assert sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == [
         (a, b, c, d) for a, b, c, d in want]
     assert {r.train_tokens for r in found} == {n}
-    new = [r for r in found if r.doc_id and 100 <= r.doc_id < 150]
-    assert sum(r.score for r in new) > sum(r.base_score for r in new)
+    score = {r.doc_id: r.score / r.n_tokens for r in found}
+    assert max(score[i] for i in range(100, 150)) < 0 and min(score[i] for i in range(100, 150)) > score[202]
     assert score_texts(docs.limit(0), docs.limit(0)).count() == 0
     assert all(r.score < 0 for r in score_texts(docs, docs.limit(0)).collect())
