@@ -191,7 +191,7 @@ def build_tree(rows: list[tuple[np.ndarray, np.ndarray]]) -> TreeModel:
                 below, weight = alone, np.ones(len(ids))
             else:
                 up, (_, zeros_below, ones_below) = parents[d], tree[d + 1]
-                split = np.bincount(up, below, len(ids))
+                split = np.bincount(up, below, len(ids)).astype(float)
                 chance = (ones + 0.5) / (zeros + ones + 1)
                 # What belongs to contexts that were left out is predicted from here in either case.
                 split += (zeros - np.bincount(up, zeros_below, len(ids))) * np.log(1 - chance)
