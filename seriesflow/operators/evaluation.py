@@ -64,11 +64,13 @@ def classification_metrics(scored: DataFrame, class_names: tuple[str, ...]) -> D
     per_class = per_class.withColumn("f1", f1).select(
         class_name_of("label", class_names).alias("class_name"),
         F.col("support").cast("bigint").alias("support"), "precision", "recall", "f1", "accuracy")
-    macro = per_class.agg(F.lit("macro avg").alias("class_name"),
-                          F.sum("support").cast("bigint").alias("support"),
-                          F.avg("precision").alias("precision"), F.avg("recall").alias("recall"),
-                          F.avg("f1").alias("f1"), F.max("accuracy").alias("accuracy"))
-    return per_class.unionByName(macro)
+    # One row per class goes in, so both kinds of rows come from one pass over ``scored``.
+    macro = F.struct(F.lit("macro avg").alias("class_name"),
+                     F.sum("support").cast("bigint").alias("support"),
+                     F.avg("precision").alias("precision"), F.avg("recall").alias("recall"),
+                     F.avg("f1").alias("f1"), F.max("accuracy").alias("accuracy"))
+    rows = per_class.agg(F.collect_list(F.struct(*per_class.columns)).alias("classes"), macro.alias("macro"))
+    return rows.select(F.inline(F.concat("classes", F.array("macro"))))
 
 
 def cross_entropy(scored: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("weights", T.ArrayType(T.DoubleType()), False),
     T.StructField("names", T.ArrayType(T.StringType()), True),
 ])
-# Upper bound on rows in a model table; it is collected to the driver.
-MAX_MODEL_ROWS = 64
+# The rows that a model table may have; others are not read.
+MODEL_ROWS = ("W", "U", "b", "V", "d", "mean", "std", "length", "classes")
 # Class names in label order, as the original scorer spells them.
 DEFAULT_CLASS_NAMES = ("Normal", "Cyclic", "Increasing Trend", "Decreasing Trend",
                        "Upward Shift", "Downward Shift")
@@ -57,11 +57,9 @@ class ChartModel:
         return int(self.params["V"].shape[1])
 
 
-def read_names(class_names: DataFrame, max_classes: int = MAX_MODEL_ROWS) -> tuple[str, ...]:
+def read_names(class_names: DataFrame) -> tuple[str, ...]:
     """Class names in label order from a ``(label, class_name)`` table."""
-    rows = class_names.select("label", "class_name").limit(max_classes + 1).collect()
-    if len(rows) > max_classes:
-        raise ValueError("class table is larger than a class dictionary can be")
+    rows = class_names.select("label", "class_name").collect()
     named = sorted((int(r.label), r.class_name) for r in rows)
     if [k for k, _ in named] != list(range(len(named))):
         raise ValueError("class labels must run 0..k-1 without gaps")
@@ -70,9 +68,7 @@ def read_names(class_names: DataFrame, max_classes: int = MAX_MODEL_ROWS) -> tup
 
 def load_model(params: DataFrame, class_names: DataFrame | None = None) -> ChartModel:
     """Build a :class:`ChartModel` from a model table (collected: it is tiny)."""
-    rows = params.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("model table has more rows than a model can have")
+    rows = params.where(F.col("name").isin(*MODEL_ROWS)).collect()
     by_name = {r["name"]: r for r in rows}
     missing = {"W", "U", "b", "V", "d", "mean", "std"} - set(by_name)
     if missing:
@@ -148,7 +144,8 @@ def probabilities_udf(spark: SparkSession, model: ChartModel):
                         out[idx[j]] = row
             yield pd.Series(out)
 
-    return chart_probabilities
+    # Otherwise a filter on the result would run the network a second time.
+    return chart_probabilities.asNondeterministic()
 
 
 def standardized(values: Column | str, mean: float, std: float) -> Column:

@@ -79,7 +79,7 @@ def run_twice(start) -> None:
 def read_message_source(spark: SparkSession, base: str) -> DataFrame:
     """The topic read as a capped stream into a folder, across a restart."""
     sink, ckpt = fresh_folder(spark, "topic-copy"), fresh_folder(spark, "topic-copy-ckpt")
-    run_twice(lambda: jobs.mirror_stream(spark, topic_path(base), sink, ckpt, max_per_trigger=1))
+    run_twice(lambda: jobs.mirror_stream(spark, topic_path(base), sink, ckpt))
     return spark.read.parquet(sink).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -87,14 +87,14 @@ def read_message_source(spark: SparkSession, base: str) -> DataFrame:
 def write_message_sink(spark: SparkSession, base: str) -> DataFrame:
     """Key and value text of every message appended to a folder sink, across a restart."""
     sink, ckpt = fresh_folder(spark, "sink"), fresh_folder(spark, "sink-ckpt")
-    run_twice(lambda: jobs.copy_stream(spark, topic_path(base), sink, ckpt, max_per_trigger=1))
+    run_twice(lambda: jobs.copy_stream(spark, topic_path(base), sink, ckpt))
     return spark.read.parquet(sink).select("key", "value")
 
 
 def collect_prediction_messages(spark: SparkSession, base: str) -> DataFrame:
     """A topic landed from its earliest offset as text, resuming from a checkpoint."""
     sink, ckpt = fresh_folder(spark, "collected"), fresh_folder(spark, "collected-ckpt")
-    run_twice(lambda: jobs.collect_stream(spark, topic_path(base), sink, ckpt, max_per_trigger=1))
+    run_twice(lambda: jobs.collect_stream(spark, topic_path(base), sink, ckpt))
     return spark.read.parquet(sink).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -103,7 +103,7 @@ def score_message_stream(spark: SparkSession, base: str) -> DataFrame:
     model = frozen_model(spark, base)
     sink, ckpt = fresh_folder(spark, "scored"), fresh_folder(spark, "scored-ckpt")
     run_twice(lambda: jobs.score_stream(spark, topic_path(base), sink, model, ckpt,
-                                        on_invalid="null", max_per_trigger=1))
+                                        on_invalid="null"))
     return spark.read.parquet(sink).select("key", "value")
 
 
@@ -112,7 +112,7 @@ def ingest_message_stream(spark: SparkSession, base: str) -> DataFrame:
     series, quarantine = fresh_folder(spark, "series"), fresh_folder(spark, "quarantine")
     ckpt = fresh_folder(spark, "ingest-ckpt")
     run_twice(lambda: jobs.ingest_stream(spark, topic_path(base), series, quarantine, ckpt,
-                                         LENGTH, max_per_trigger=1))
+                                         LENGTH))
     return spark.read.parquet(series).select("partition", "offset", "key", "timestamp", "values")
 
 
@@ -129,5 +129,5 @@ def replay_split_to_stream(spark: SparkSession, base: str) -> DataFrame:
                      topic_in, mode="overwrite")
     out, ckpt = fresh_folder(spark, "replay-out"), fresh_folder(spark, "replay-ckpt")
     run_twice(lambda: jobs.score_stream(
-        spark, topic_in, out, model, ckpt, on_invalid="fail", max_per_trigger=1))
+        spark, topic_in, out, model, ckpt, on_invalid="fail"))
     return spark.read.parquet(out).select("key", "value")

@@ -135,6 +135,6 @@ def build_training_batches(spark: SparkSession, base: str) -> DataFrame:
     batches = (standardize(train, mean, std)
                .withColumn("batch_no", F.floor(F.col("seq_no") / 10).cast("bigint"))
                .withColumn("pos", F.pmod(F.col("seq_no"), F.lit(10)).cast("int")))
-    stored = store_shards(batches, shards=1)
+    stored = store_shards(batches, shards=int(spark.conf.get("spark.sql.shuffle.partitions")))
     return stored.select("series_id", "label", "seq_no", "batch_no", "pos", "values")
 

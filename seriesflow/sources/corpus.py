@@ -44,11 +44,11 @@ def parse_series_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_edges("raw")
     fields = split_on_space_runs(text)
-    values = F.transform(fields, lambda f: F.coalesce(
-        strict_double(f),
-        F.raise_error(F.concat(F.lit("not a number in corpus line: '"), f, F.lit("'")))))
-    return (lines.where(text != "")
-            .select("file_name", "line_no", values.alias("values")))
+    values = F.transform(fields, strict_double)
+    # The check is a filter: it also runs for jobs that don't read the values.
+    is_series = F.when(text == "", False).when(F.forall(values, lambda v: v.isNotNull()), True).otherwise(
+        F.raise_error(F.concat(F.lit("not a number in corpus line: '"), text, F.lit("'"))).cast("boolean"))
+    return lines.where(is_series).select("file_name", "line_no", values.alias("values"))
 
 
 def read_series_text(lines: DataFrame) -> DataFrame:

@@ -36,12 +36,10 @@ def read_split_dataset(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
-def write_series_csv(df: DataFrame, path: str, mode: str = "errorifexists",
-                     partitions: int | None = None) -> None:
+def write_series_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write each split as unlabelled comma-joined lines in ``seq_no`` order."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     (df.select("split", "seq_no", format_numbers("values").alias("value"))
-     .repartitionByRange(n, "split", "seq_no")
+     .repartitionByRange("split", "seq_no")
      .sortWithinPartitions("split", "seq_no")
      .select("split", "value")
      .write.mode(mode).partitionBy("split").text(path))
