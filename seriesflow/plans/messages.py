@@ -1,8 +1,7 @@
 """Jobs over the input topic: decoding, quality, scoring in batch and as streams.
 
 The topic is the ``messages`` table under ``base`` (a Parquet file or folder
-with the broker's message schema).  Streaming jobs read it with
-``maxFilesPerTrigger=1``, write to exactly-once folder sinks under fresh
+with the broker's message schema).  Streaming jobs write to exactly-once folder sinks under fresh
 checkpoints in the shared work folder, run once, then run again on the same
 checkpoint (a restart) before the sink is read back as the result.
 """
@@ -48,6 +47,17 @@ def invalid_message_counts(spark: SparkSession, base: str) -> DataFrame:
     return dec.outcome_counts(topic(spark, base), LENGTH).select("partition", "outcome", "n")
 
 
+def input_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's valid series against the model's training statistics, to see when to retrain."""
+    model = frozen_model(spark, base)
+    valid = dec.message_outcomes(topic(spark, base), LENGTH).where(F.col("reason").isNull())
+    values = valid.select(F.to_date("timestamp").alias("day"), F.posexplode("values").alias("t", "x"))
+    pooled = values.groupBy("day").agg(F.count_if(F.col("t") == 0).alias("series"), F.avg("x").alias("mean"),
+                                       F.stddev_pop("x").alias("deviation"))
+    return pooled.withColumns({"mean_shift": (F.col("mean") - model.mean) / model.std,
+                               "deviation_ratio": F.col("deviation") / model.std})
+
+
 def classify_payload_sql(spark: SparkSession, base: str) -> DataFrame:
     """The frozen classifier registered as a SQL function and called from SQL text."""
     name = register_classifier(spark, "classify_chart", frozen_model(spark, base), on_invalid="null")

@@ -38,6 +38,7 @@ JOBS = {
     "decode_messages": messages.decode_messages,
     "quarantine_invalid_messages": messages.quarantine_invalid_messages,
     "invalid_message_counts": messages.invalid_message_counts,
+    "input_drift_report": messages.input_drift_report,
     "read_message_source": messages.read_message_source,
     "write_message_sink": messages.write_message_sink,
     "collect_prediction_messages": messages.collect_prediction_messages,
