@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chunking, context_tree, decontamination, language, packing, quality, simhash, toxicity, warc
+from seriesflow.llm import (chunking, context_tree, decontamination, language, licences, packing, quality, simhash,
+                            toxicity, warc)
 from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
@@ -74,3 +75,9 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     scored = context_tree.score_texts(docs, docs.where(fold("doc_id", 7) != 2))
     return scored.withColumn("held_out", fold("doc_id", 7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Find the licence notices of all documents."""
+    docs = read_table(spark, base, "documents")
+    return licences.scan_licences(docs, licences.fit_licences(docs))
