@@ -31,6 +31,15 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), SEPARATORS), lambda w: w != "")
 
 
+def _lowered(text: Column) -> Column:
+    """Lower case for hashing, which is faster than ``words_of``.
+
+    Words that are equal there are equal here too: a final sigma, whose form depends on
+    what follows the word, counts as any other.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def count_words(text: Column) -> Column:
     """How many words ``words_of`` gives."""
     return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")).cast("long")
@@ -72,9 +81,9 @@ def _windows(table: DataFrame, window: int, starts: Column) -> DataFrame:
 
 def _find_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
     """``(doc_id, text_hash, start, width, items)`` for each place where a window of ``items`` stands."""
-    lowered = F.split(F.lower("text"), SEPARATORS)
+    lowered = F.split(_lowered(F.col("text")), SEPARATORS)
     prints = winnow(docs.select(*KEY, F.filter(lowered, lambda w: w != "").alias("words")), window, gram)
-    sought = winnow(items.select(F.transform("words", lambda w: F.lower(w)).alias("words")), window, gram).distinct()
+    sought = winnow(items.select(F.transform("words", _lowered).alias("words")), window, gram).distinct()
     hits = stored(prints.join(sought, "print").groupBy(*KEY).agg(F.collect_set("print").alias("prints")), "hits")
     known = (_windows(items, window, F.sequence(F.lit(0), F.size("words") - window))
              .groupBy("window").agg(F.collect_set("item_id").alias("items")))
@@ -82,7 +91,7 @@ def _find_windows(docs: DataFrame, items: DataFrame, window: int, gram: int) ->
                                  & (F.col("d.text_hash") == F.col("h.text_hash"))).select(
         "d.doc_id", "d.text_hash", "prints", words_of(F.col("text")).alias("words")).distinct()
     places = group_hashes(texts.withColumn("kept", F.col("words")).withColumn(
-        "words", F.transform("words", lambda w: F.lower(w))), gram)
+        "words", F.transform("words", _lowered)), gram)
     around = F.array_distinct(F.flatten(F.transform(
         F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: F.array_contains("prints", F.get("hashes", i))),
         lambda i: F.sequence(i - (window - gram), i))))

@@ -34,9 +34,9 @@ def test_hits_equal_a_search_word_by_word(spark):
     docs = [(1, f"Start {run.upper()} end"), (2, "one two three four five six seven eight nine"), (3, None), (4, ""),
             (5, f"{run}; {run}"), (5, f"{run}; {run}"), (5, "another text under the same id"), (None, f"x {run}"),
             (6, "É one two three four five six seven eight nine é"), (7, "só curto aqui"), (8, "same " * 40),
-            (9, "!!! ..."), (10, "É É É É É É É É É É é")]
+            (9, "!!! ..."), (10, "É É É É É É É É É É é"), (11, "ΑΣ.β γ δ ε ζ η θ ι κ")]
     items = [("a", run), ("b", f"zero {run}"), ("b", f"zero {run}"), ("c", "Curto, aqui"), ("d", None), ("e", "..."),
-             ("f", "same " * 11), ("g", "é é é é é é é é é é"), (None, "three four five six seven eight nine ten eleven twelve")]
+             ("f", "same " * 11), ("h", "ΑΣ β γ δ ε ζ η θ ι κ"), ("g", "é é é é é é é é é é"), (None, "three four five six seven eight nine ten eleven twelve")]
     table = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     found = find_passages(table, benchmark)
