@@ -80,10 +80,8 @@ def score_message_batch(spark: SparkSession, base: str) -> DataFrame:
 def run_twice(start) -> None:
     """Run a bounded stream, then restart it on the same checkpoint."""
     for attempt in ("first run", "restart"):
-        queries = start()
-        for q in queries if isinstance(queries, list) else [queries]:
-            jobs.wait(q)
-            log.info("%s: %s", attempt, q.lastProgress and q.lastProgress.get("numInputRows"))
+        query = jobs.wait(start())
+        log.info("%s: %s", attempt, query.lastProgress and query.lastProgress.get("numInputRows"))
 
 
 def read_message_source(spark: SparkSession, base: str) -> DataFrame:
@@ -119,11 +117,10 @@ def score_message_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_message_stream(spark: SparkSession, base: str) -> DataFrame:
     """The topic decoded into a series table and a quarantine table, across a restart."""
-    series, quarantine = fresh_folder(spark, "series"), fresh_folder(spark, "quarantine")
-    ckpt = fresh_folder(spark, "ingest-ckpt")
-    run_twice(lambda: jobs.ingest_stream(spark, topic_path(base), series, quarantine, ckpt,
-                                         LENGTH))
-    return spark.read.parquet(series).select("partition", "offset", "key", "timestamp", "values")
+    sink, ckpt = fresh_folder(spark, "ingested"), fresh_folder(spark, "ingested-ckpt")
+    run_twice(lambda: jobs.ingest_stream(spark, topic_path(base), sink, ckpt, LENGTH))
+    series, _ = jobs.ingested(spark, sink)
+    return series
 
 
 def replay_split_to_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -75,7 +75,7 @@ def read_messages(spark: SparkSession, source: str, streaming: bool = False,
 
 def write_messages(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
                    trigger: dict | None = None, options: dict | None = None,
-                   query_name: str | None = None) -> StreamingQuery:
+                   query_name: str | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append a stream of (key, value) rows to a topic or folder under a checkpoint.
 
     A folder sink is exactly-once across restarts (its commit log records
@@ -90,7 +90,7 @@ def write_messages(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "pa
     if fmt == "kafka":
         opts.setdefault("topic", sink)
         return writer.format("kafka").options(**opts).start()
-    return writer.format(fmt).options(**opts).start(sink)
+    return writer.partitionBy(*partition_by).format(fmt).options(**opts).start(sink)
 
 
 def as_message(key: Column, values: Column) -> list[Column]:

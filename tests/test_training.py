@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from seriesflow.functions import lstm
 from seriesflow.operators.dataset import assign_minibatches
-from seriesflow.operators.training import TrainConfig, train_classifier
+from seriesflow.operators.training import TrainConfig, mini_batches, store_shards, train_classifier
 
 
 def test_gradient_matches_finite_differences():
@@ -61,3 +62,20 @@ def test_training_learns_and_is_repeatable(spark):
     assert hist[-1].validate_loss < hist[0].validate_loss
     assert hist[-1].validate_accuracy >= 0.9
     assert a.updates.count() >= 1
+
+
+def test_mini_batches_run_across_frames():
+    frame = pd.DataFrame({"batch_no": [0, 0, 3, 3, 3], "label": [0, 1, 2, 3, 4], "values": [[float(i)] for i in range(5)]})
+    got = [y.tolist() for _, y in mini_batches(iter([frame[:1], frame[1:3], frame[3:]]))]
+    assert got == [[0, 1], [2, 3, 4]]
+
+
+def test_every_shard_has_its_own_sorted_partition(spark):
+    df = made_up_series(spark)
+    stored = store_shards(assign_minibatches(df.where("seq_no < 100"), 10), 4, df.where("seq_no >= 100"))
+    rows = stored.withColumn("task", F.spark_partition_id()).collect()
+    assert all(r.task == r.shard for r in rows) and {r.shard for r in rows} == set(range(8))
+    for shard in range(4):
+        order = [(r.batch_no, r.pos) for r in rows if r.shard == shard]
+        assert order == sorted(order)
+    assert len(rows) == 120
