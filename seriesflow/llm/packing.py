@@ -30,6 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SEPARATOR = 0
 DISTRICT = 4_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 24, 6
+#: Every island has a task of its own, up to so many tasks; beyond it they share them evenly.
+MAX_TASKS = 20_000
 #: Bins with more free room than this part of a sequence are opened again.
 LOOSE = 1 / 64
 
@@ -158,8 +160,11 @@ def _as_bins(plan: list[int]) -> Bins:
     return bins
 
 
-def _run_islands(districts: DataFrame, capacity: int) -> DataFrame:
-    """``districts (district, sizes)`` with ``plan``: each item's bin number in the best solution of any island."""
+def _run_islands(districts: DataFrame, count: int, capacity: int) -> DataFrame:
+    """``districts (district, sizes)`` with ``plan``: each item's bin number in the best solution of any island.
+
+    ``count`` is the number of districts.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +187,10 @@ def _run_islands(districts: DataFrame, capacity: int) -> DataFrame:
                            "district"))
         islands = elites.select("district", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),
                                 "sizes", "elites")
-        found = islands.repartition("district", "island").mapInArrow(work, "district long, plan array<int>, spare int")
+        # Little data but much work: left to itself, Spark would merge these partitions.
+        own = F.pmod(F.col("district") * ISLANDS + F.col("island"), F.lit(MAX_TASKS)).cast("int")
+        found = islands.repartitionById(min(MAX_TASKS, count * ISLANDS), own).mapInArrow(
+            work, "district long, plan array<int>, spare int")
         solved = stored(found if solved is None else found.unionByName(solved), "packing-elites")
         if solved.groupBy("district").agg(F.min("spare").alias("spare")).where("spare > 0").isEmpty():
             break
@@ -202,7 +210,7 @@ def pack(items: DataFrame, capacity: int, district: int = DISTRICT) -> DataFrame
         dealt = left.groupBy(F.pmod(F.xxhash64("item", F.lit(level)), F.lit(max(1, districts))).alias("district")).agg(
             F.sort_array(F.collect_list(F.struct("item", "size"))).alias("items")).select(
             "district", F.col("items.item").alias("item"), F.col("items.size").cast("array<int>").alias("sizes"))
-        plans = _run_islands(stored(dealt, "packing-districts"), capacity)
+        plans = _run_islands(stored(dealt, "packing-districts"), max(1, districts), capacity)
         rows = plans.select("district", F.explode(F.arrays_zip("item", F.col("sizes").alias("size"), F.col("plan").alias("bin")))
                             .alias("r")).select("district", "r.*")
         bins = rows.groupBy("district", "bin").agg(F.sum("size").alias("fill"),
