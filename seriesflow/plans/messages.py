@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from seriesflow.functions.numbers import format_utc_seconds
 from seriesflow.operators import decode as dec
 from seriesflow.operators.model import predict, register_classifier
-from seriesflow.plans.common import LENGTH, frozen_model, log, training_pairs
+from seriesflow.plans.common import LENGTH, frozen_model, log, table, training_pairs
 from seriesflow.session import fresh_folder
-from seriesflow.sources.messages import as_message, publish_messages, read_messages
+from seriesflow.sources.corpus import write_wide_text
+from seriesflow.sources.messages import as_message, publish_messages, publish_text, read_messages
 from seriesflow.streaming import jobs
 
 MESSAGES = "messages"
@@ -138,3 +139,11 @@ def replay_split_to_stream(spark: SparkSession, base: str) -> DataFrame:
     run_twice(lambda: jobs.score_stream(
         spark, topic_in, out, model, ckpt, on_invalid="fail"))
     return spark.read.parquet(out).select("key", "value")
+
+
+def publish_wide_text(spark: SparkSession, base: str) -> DataFrame:
+    """The raw corpus written as a plain wide text file, which is then published line by line."""
+    text, out = fresh_folder(spark, "wide-text"), fresh_folder(spark, "text-topic")
+    write_wide_text(table(spark, base, "corpus_lines"), text)
+    publish_text(spark, text, out)
+    return spark.read.parquet(out)

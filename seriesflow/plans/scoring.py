@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.numbers import all_present, format_local_seconds
 from seriesflow.operators import evaluation as ev
 from seriesflow.operators.decode import decode_messages
+from seriesflow.operators.episodes import cut_windows, find_episodes
 from seriesflow.operators.model import predict
 from seriesflow.operators.series import assemble_events, assemble_readings, incomplete_series
 from seriesflow.plans.common import CLASSES, LENGTH, charts, frozen_model, table, training_pairs
@@ -102,6 +103,15 @@ def score_assembled_series(spark: SparkSession, base: str) -> DataFrame:
     return predict(series, model).select("series_id", "ts", "probs", "prediction", "class_name")
 
 
+def process_shape_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """When each long-running process changed its shape, judged every 60 readings."""
+    model = frozen_model(spark, base)
+    scored = predict(cut_windows(table(spark, base, "series_points"), model.length), model).drop("values", "probs")
+    out = fresh_folder(spark, "scored-windows")
+    scored.write.parquet(out)
+    return find_episodes(spark.read.parquet(out))
+
+
 def publish_assembled_series(spark: SparkSession, base: str) -> DataFrame:
     """Assembled series published as messages keyed by the time of the 60th reading."""
     series = assemble_readings(table(spark, base, "series_points"), LENGTH)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.functions.numbers import split_on_space_runs, strict_double, strip_edges
+from seriesflow.functions.numbers import SPACE_RUN, split_on_space_runs, strict_double, strip_edges
 from seriesflow.operators.numbering import exact_ordinal, range_bucket
 
 
@@ -36,6 +36,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "raw")
 
 
+def write_wide_text(lines: DataFrame, path: str) -> None:
+    """Write the non-blank lines as plain text, fields joined by commas and otherwise unchanged."""
+    text = strip_edges("raw")
+    lines.where(text != "").select(F.regexp_replace(text, SPACE_RUN, ",").alias("value")).write.text(path)
+
+
 def parse_series_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines -> (file_name, line_no, values); a bad number fails the job.
 

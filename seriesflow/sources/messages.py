@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesflow.functions.numbers import format_numbers, format_utc_seconds
+from seriesflow.functions.numbers import format_numbers, format_utc_seconds, strip_edges
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -115,6 +115,14 @@ def publish_messages(messages: DataFrame, sink: str, fmt: str = "parquet",
     rows.write.mode(mode).format(fmt).options(**opts).save(sink)
 
 
+def publish_text(spark: SparkSession, path: str, sink: str, fmt: str = "parquet",
+                 options: dict | None = None) -> None:
+    """Publish every line of a text file as it stands, keyed by the local time of sending."""
+    now = F.date_format(F.current_timestamp(), "dd-MM-yyyy HH:mm:ss")
+    lines = spark.read.text(path).select(now.cast("binary").alias("key"), strip_edges("value").cast("binary").alias("value"))
+    publish_messages(lines, sink, fmt=fmt, options=options)
+
+
 def message_text(messages: DataFrame) -> DataFrame:
     """Topic rows with key and value decoded as UTF-8 text, unchanged otherwise."""
     return messages.select("topic", "partition", "offset",
