@@ -27,8 +27,10 @@ from seriesflow.llm.common import stored
 END = b"\n"
 #: Bytes of context. A number holds them and the byte they precede, the latest context first.
 DEPTH = 5
-#: Contexts with a smaller share of the corpus are left to their parents; this bounds the model at any corpus size.
-SMALLEST_SHARE = 5e-7
+#: Contexts that end in the same so many bytes are weighed together in one task; the shorter ones follow in the driver.
+ENDING = 3
+#: Contexts with a larger share of the training bytes are looked up in every task; the others are joined.
+FREQUENT_CONTEXTS = 1e-7
 #: Words with a larger share of the training tokens are looked up in every task; the others are joined.
 FREQUENT_SHARE = 2e-7
 #: Bytes worked on at once.
@@ -108,46 +110,6 @@ class Table:
         return found
 
 
-def _node(context: np.ndarray, depth: int, bits: np.ndarray) -> np.ndarray:
-    """A decision's number: its depth, its context bytes, and the bits before it after a leading 1."""
-    return np.uint64(depth) << np.uint64(56) | context << np.uint64(8) | bits
-
-
-@dataclass
-class TreeModel:
-    """For each decision the mixed chance of a 1, if no deeper context is known; and whole bytes looked up at once."""
-
-    decisions: Table
-    known: Table
-    depth: int
-
-    def exact(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after its context, decision by decision."""
-        byte, context = keys & np.uint64(255), keys >> np.uint64(8)
-        score = np.zeros(len(keys))
-        for k in range(8):
-            bits = (byte | np.uint64(256)) >> np.uint64(8 - k)
-            chance = np.full(len(keys), np.nan, dtype=np.float32)
-            for depth in range(self.depth, -1, -1):
-                left = np.flatnonzero(np.isnan(chance))
-                if not len(left):
-                    break
-                chance[left] = self.decisions.find(
-                    _node(context[left] >> np.uint64(8 * (self.depth - depth)), depth, bits[left]))
-            chance = np.where(np.isnan(chance), 0.5, chance).astype(float)
-            score += np.log10(np.where(byte >> np.uint64(7 - k) & np.uint64(1), chance, 1 - chance))
-        return score
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """As ``exact``, from the table of known bytes where that has them."""
-        score = self.known.find(keys).astype(float)
-        missing = np.flatnonzero(np.isnan(score))
-        if len(missing):
-            fresh, back = np.unique(keys[missing], return_inverse=True)
-            score[missing] = self.exact(fresh)[back]
-        return score
-
-
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of such counts in any order."""
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
@@ -160,66 +122,85 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) - np.log(shift)
 
 
-def build_tree(rows: list[tuple[np.ndarray, np.ndarray]]) -> TreeModel:
-    """Weigh the contexts of a corpus.
+def _mix(ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, steps: int,
+         unseen: float) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Weigh the estimates of decisions in contexts of one length and in those up to ``steps`` bytes shorter.
 
-    ``rows[d]`` has bytes after contexts of ``d`` bytes, as ``grams`` gives them, and
-    their counts; each occurrence is in one of the depths only.
+    ``below`` is what longer contexts make of the same counts, as a natural logarithm; None if there are none.
+    Returns the shortest contexts as ``(ids, zeros, ones, below)``, ready for a next call,
+    and for each of ``ids`` ``(mixed, rest, chance)``: the chance of a 1 as far as settled, the weight left to longer
+    contexts, and the chance if there is no longer one.  A context without counts leaves the
+    decision to the next shorter one, and the shortest to ``unseen``.
+    """
+    levels, up = [], None
+    for step in range(steps + 1):
+        alone = estimate(zeros, ones)
+        both = alone if below is None else np.logaddexp(alone, below) - math.log(2)
+        weight = np.ones(len(ids)) if below is None else np.exp(alone - math.log(2) - both)
+        ids, up, *shorter = _shorten(ids, zeros, ones, both) if step < steps else (ids, None, zeros, ones, both)
+        levels.append((up, weight, zeros, ones))
+        zeros, ones, below = shorter
+    mixed, rest, chance = np.zeros(len(ids)), np.ones(len(ids)), np.full(len(ids), unseen)
+    for up, weight, n0, n1 in reversed(levels):
+        if up is not None:
+            mixed, rest, chance = mixed[up], rest[up], chance[up]
+        own = (n1 + 0.5) / (n0 + n1 + 1)
+        chance = np.where(n0 + n1 > 0, mixed + rest * own, chance)
+        mixed, rest = mixed + rest * weight * own, rest * (1 - weight)
+    return (ids, zeros, ones, below), (mixed, rest, chance)
+
+
+def _shorten(ids: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same decisions in contexts one byte shorter, where each of ``ids`` went, and the sums of ``values``."""
+    shorter, up = np.unique(ids >> np.uint64(16) << np.uint64(8) | ids & np.uint64(255), return_inverse=True)
+    return shorter, up, *(np.bincount(up, v, len(shorter)) for v in values)
+
+
+def _decision(keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each byte's ``k``-th decision (its context, and the bits before it after a 1), and if it is a 1."""
+    bits = (keys & np.uint64(255) | np.uint64(256)) >> np.uint64(8 - k)
+    return keys >> np.uint64(8) << np.uint64(8) | bits, (keys >> np.uint64(7 - k) & np.uint64(1)).astype(bool)
+
+
+def weigh_long(keys: np.ndarray, counts: np.ndarray, ending: int = ENDING,
+               depth: int = DEPTH) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """Weigh the contexts of at least ``ending`` bytes.
+
+    ``keys`` are distinct, as ``grams`` gives them, and hold all that share an ending; a count may be 0.
+    Returns the chances of each byte's eight bits, NaN where no such context was seen, and
+    ``(ids, zeros, ones, below)`` of the decisions in the next shorter contexts.
     """
-    depth, levels = len(rows) - 1, []
-    deeper = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    for keys, counts in reversed(rows):
-        shorter = deeper[0] >> np.uint64(16) << np.uint64(8) | deeper[0] & np.uint64(255)
-        deeper = summed(np.r_[shorter, keys], np.r_[deeper[1], counts])
-        levels.append(deeper)
-    levels.reverse()
-    nodes, chances = [], []
+    chances, shorter = np.empty((len(keys), 8), dtype=np.float32), []
     for k in range(8):
-        tree = []
-        for d, (own, n) in enumerate(levels):
-            bits = (own & np.uint64(255) | np.uint64(256)) >> np.uint64(8 - k)
-            one = (own >> np.uint64(7 - k) & np.uint64(1)).astype(bool)
-            node = own >> np.uint64(8) << np.uint64(8) | bits
-            ids, of = np.unique(node, return_inverse=True)
-            tree.append((ids, np.bincount(of, np.where(one, 0, n), len(ids)), np.bincount(of, np.where(one, n, 0), len(ids))))
-        parents = [np.searchsorted(tree[d - 1][0], _parent(tree[d][0], d)) for d in range(1, depth + 1)]
-        below, weights = None, []
-        for d in range(depth, -1, -1):
-            ids, zeros, ones = tree[d]
-            alone = estimate(zeros, ones)
-            if below is None:
-                below, weight = alone, np.ones(len(ids))
-            else:
-                up, (_, zeros_below, ones_below) = parents[d], tree[d + 1]
-                split = np.bincount(up, below, len(ids)).astype(float)
-                chance = (ones + 0.5) / (zeros + ones + 1)
-                # What belongs to contexts that were left out is predicted from here in either case.
-                split += (zeros - np.bincount(up, zeros_below, len(ids))) * np.log(1 - chance)
-                split += (ones - np.bincount(up, ones_below, len(ids))) * np.log(chance)
-                below = np.logaddexp(alone, split) - math.log(2)
-                weight = np.exp(alone - math.log(2) - below)
-            weights.append(weight)
-        weights.reverse()
-        mixed, rest = np.zeros(len(tree[0][0])), np.ones(len(tree[0][0]))
-        for d, (ids, zeros, ones) in enumerate(tree):
-            if d:
-                mixed, rest = mixed[parents[d - 1]], rest[parents[d - 1]]
-            chance = (ones + 0.5) / (zeros + ones + 1)
-            nodes.append(_node(ids >> np.uint64(8), d, ids & np.uint64(255)))
-            chances.append((mixed + rest * chance).astype(np.float32))
-            mixed, rest = mixed + rest * weights[d] * chance, rest * (1 - weights[d])
-    nothing = np.zeros(0)
-    model = TreeModel(Table.of(np.concatenate(nodes), np.concatenate(chances)),
-                      Table.of(nothing.astype(np.uint64), nothing), depth)
-    frequent = levels[depth][0]
-    model.known = Table.of(frequent, np.concatenate(
-        [model.exact(frequent[i:i + BLOCK]) for i in range(0, len(frequent), BLOCK)] or [nothing]))
-    return model
-
-
-def _parent(ids: np.ndarray, depth: int) -> np.ndarray:
-    """The same decision in the context that is one byte shorter."""
-    return ids >> np.uint64(16) << np.uint64(8) | ids & np.uint64(255)
+        node, one = _decision(keys, k)
+        ids, of = np.unique(node, return_inverse=True)
+        zeros, ones = (np.bincount(of, np.where(one == bit, counts, 0), len(ids)) for bit in (False, True))
+        top, (_, _, chance) = _mix(ids, zeros, ones, None, depth - ending, np.nan)
+        chances[:, k] = np.where(one, chance[of], 1 - chance[of])
+        ids, _, *sums = _shorten(*top)
+        shorter.append((ids, *sums))
+    return chances, tuple(map(np.concatenate, zip(*shorter)))
+
+
+def weigh_short(ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray,
+                ending: int = ENDING) -> tuple[np.ndarray, ...]:
+    """Weigh the contexts shorter than ``ending`` bytes: ``(ids, mixed, rest, chance)``, ids in order."""
+    order = np.argsort(ids)
+    ids = ids[order]
+    return ids, *_mix(ids, zeros[order], ones[order], below[order], ending - 1, 0.5)[1]
+
+
+def log10_chances(keys: np.ndarray, chances: np.ndarray, short: tuple[np.ndarray, ...], ending: int = ENDING,
+                  depth: int = DEPTH) -> np.ndarray:
+    """log10 probability of each byte after its context, from what ``weigh_long`` and ``weigh_short`` found."""
+    ids, mixed, rest, chance = short
+    score = np.zeros(len(keys))
+    for k in range(8):
+        node, one = _decision(keys, k)
+        at = np.searchsorted(ids, node >> np.uint64(8 * (depth - ending + 2)) << np.uint64(8) | node & np.uint64(255))
+        deep = np.where(one, mixed[at], 1 - mixed[at] - rest[at]) + rest[at] * chances[:, k]
+        score += np.log10(np.where(np.isnan(deep), np.where(one, chance[at], 1 - chance[at]), deep))
+    return score
 
 
 def _blocks(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
@@ -264,28 +245,56 @@ def word_hashes(texts: list[bytes]) -> np.ndarray:
     return np.fromiter((h for t in texts for h in map(xxhash.xxh64_intdigest, [*t.split(), END])), dtype=np.uint64)
 
 
-def fit_tree(texts: DataFrame, smallest_share: float = SMALLEST_SHARE) -> TreeModel:
-    """Learn a model from all of ``texts (text)``.
+def weigh_contexts(counts: DataFrame) -> DataFrame:
+    """``counts (key, n)`` of bytes with their contexts, with the log10 probability of each: ``key, n, score``.
 
-    Executors count every byte with its context.  A context with less than
-    ``smallest_share`` of the corpus hands its counts to the next shorter one, down to
-    two bytes, so at most ``1 / smallest_share`` contexts of each depth reach the driver.
+    Keys are distinct.  Those with ``n`` 0 are scored by the contexts that the others have.  Contexts with the
+    same ending are weighed in one task.  The driver gets only sums over contexts shorter than ``ENDING`` bytes,
+    whose number the alphabet bounds.
     """
-    counts = count_in_tasks(texts, grams, "byte-contexts")
-    least = smallest_share * (counts.agg(F.sum("n")).first()[0] or 0)
-    rows = counts.select(F.lit(DEPTH).alias("depth"), F.shiftrightunsigned("key", 8).alias("context"),
-                         F.shiftrightunsigned("key", 8 * (DEPTH - 1)).alias("latest"),
-                         F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n").repartition("latest")
-    for depth in range(DEPTH, 2, -1):  # all contexts that end alike are in one place, so nothing moves here
-        total = F.sum("n").over(Window.partitionBy("latest", "depth", "context"))
-        rare = (F.col("depth") == depth) & (F.col("total") < least)
-        rows = rows.withColumn("total", total).select(
-            F.when(rare, depth - 1).otherwise(F.col("depth")).alias("depth"),
-            F.when(rare, F.shiftrightunsigned("context", 8)).otherwise(F.col("context")).alias("context"),
-            "latest", "byte", "n").groupBy("latest", "depth", "context", "byte").agg(F.sum("n").alias("n"))
-    kept = rows.select("depth", F.shiftleft("context", 8).bitwiseOR(F.col("byte")).alias("key"), "n").toArrow()
-    depths, keys, n = (c.to_numpy() for c in kept.columns)
-    return build_tree([(keys[depths == d].astype(np.uint64), n[depths == d].astype(np.int64)) for d in range(DEPTH + 1)])
+    ending = np.uint64(8 * (DEPTH - ENDING + 1))
+    kinds = {"key": pa.int64(), "n": pa.int64(), "chances": pa.list_(pa.float32()), "zeros": pa.float64(),
+             "ones": pa.float64(), "below": pa.float64()}
+
+    def as_batch(**columns: pa.Array) -> pa.RecordBatch:
+        size = len(columns["key"])
+        return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(size, k)) for c, k in kinds.items()], names=list(kinds))
+
+    def weighed(keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        chances, (ids, zeros, ones, below) = weigh_long(keys, n)
+        yield as_batch(key=pa.array(keys.view(np.int64)), n=pa.array(n), chances=pa.ListArray.from_arrays(
+            pa.array(np.arange(0, 8 * len(keys) + 1, 8, dtype=np.int32)), pa.array(chances.ravel())))
+        yield as_batch(key=pa.array(ids.view(np.int64)), zeros=pa.array(zeros), ones=pa.array(ones), below=pa.array(below))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, enough = [], 0, BLOCK // 8
+        for batch in batches:
+            held.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            size += batch.num_rows
+            if size >= enough:
+                keys, n = map(np.concatenate, zip(*held))
+                end = np.searchsorted(keys >> ending, keys[-1] >> ending)  # the last ending may go on
+                if end:
+                    yield from weighed(keys[:end], n[:end])
+                held, size = [(keys[end:], n[end:])], len(keys) - end
+                enough = max(BLOCK // 8, 2 * size)
+        if size:
+            yield from weighed(*map(np.concatenate, zip(*held)))
+
+    endings = counts.select("key", "n").repartition(F.shiftrightunsigned("key", int(ending))).sortWithinPartitions("key")
+    found = stored(endings.mapInArrow(
+        weigh, "key long, n long, chances array<float>, zeros double, ones double, below double"), "weighed-contexts")
+    sums = found.where("chances IS NULL").groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
+    ids, *values = (c.to_numpy() for c in sums.columns)
+    short = counts.sparkSession.sparkContext.broadcast(weigh_short(ids.view(np.uint64), *values))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = batch.column(2).flatten().to_numpy().reshape(-1, 8)
+            scores = log10_chances(batch.column(0).to_numpy().view(np.uint64), chances, short.value)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], names=["key", "n", "score"])
+
+    return found.where("chances IS NOT NULL").select("key", "n", "chances").mapInArrow(score, "key long, n long, score double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -298,46 +307,57 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     come back as often as they came in.  Other columns are ignored.
     """
     learnt = training.select(F.col(text_col).alias("text"))
-    model = fit_tree(learnt)
+    contexts = count_in_tasks(learnt, grams, "byte-contexts")
+    enough = FREQUENT_CONTEXTS * (contexts.agg(F.sum("n")).first()[0] or 0)
+    common = weigh_contexts(contexts).where(F.col("n") >= enough).select("key", "score").toArrow()
+    known = Table.of(common["key"].to_numpy().view(np.uint64), common["score"].to_numpy())
     words = count_in_tasks(learnt, word_hashes, "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = FREQUENT_SHARE * tokens
     frequent = words.where(F.col("n") >= least).toArrow()
     lookup = Table.of(frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(
-        [(t.keys, t.values) for t in (model.decisions, model.known, lookup)])
+        [(t.keys, t.values) for t in (known, lookup)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decisions, known, often = (Table(*t) for t in shared.value)
-        tree = TreeModel(decisions, known, DEPTH)
+        known, often = (Table(*t) for t in shared.value)
         for batch in batches:
-            columns = [[], [], [], [], [], []]
+            columns = [[], [], [], [], [], [], []]
             for group in _blocks(encode(t.as_py()) for t in batch.column(1)):
                 ends = np.cumsum([len(t) for t in group])
-                scores = np.concatenate([tree.log10(g) for g in _cut(grams(group))])
+                keys = grams(group)
+                scores = np.concatenate([known.find(k) for k in _cut(keys)]).astype(float)
+                rare = np.isnan(scores)
                 hashes = word_hashes(group)
                 counts = often.find(hashes).astype(float)
                 lengths = [t.count(b" ") + 1 + (len(t) > 1) for t in group]
                 at = np.r_[0, np.cumsum(lengths)]
                 missing = np.isnan(counts)
-                columns[0] += np.add.reduceat(scores, np.r_[0, ends[:-1]]).tolist()
+                columns[0] += np.add.reduceat(np.where(rare, 0, scores), np.r_[0, ends[:-1]]).tolist()
                 columns[1] += lengths
                 columns[2] += np.add.reduceat(~missing, at[:-1], dtype=np.int64).tolist()
                 columns[3] += np.add.reduceat(np.log10(np.where(missing, 0, counts) + 1), at[:-1]).tolist()
                 columns[4] += [hashes[a:b][missing[a:b]].view(np.int64) for a, b in zip(at, at[1:])]
                 columns[5] += [len(t) for t in group]
-            kinds = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.int64()]
+                columns[6] += [keys[a:b][rare[a:b]].view(np.int64) for a, b in zip(np.r_[0, ends], ends)]
+            kinds = [pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                                             names=["doc_id", "score", "n_tokens", "n_often", "often", "seldom", "n_bytes"])
+                                             names=["doc_id", "common", "n_tokens", "n_often", "often", "seldom", "n_bytes", "rare"])
 
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     scored = stored(named.mapInArrow(
-        score, f"doc_id {named.schema['doc_id'].dataType.simpleString()}, score double, n_tokens long, n_often long, "
-               "often double, seldom array<long>, n_bytes long").withColumn("row", F.monotonically_increasing_id()),
+        score, f"doc_id {named.schema['doc_id'].dataType.simpleString()}, common double, n_tokens long, n_often long, "
+               "often double, seldom array<long>, n_bytes long, rare array<long>").withColumn("row", F.monotonically_increasing_id()),
         "scored-texts")
     seldom = (scored.select("row", F.explode("seldom").alias("key")).join(words.where(F.col("n") < least), "key")
               .groupBy("row").agg(F.count("*").alias("n_seldom"), F.sum(F.log10(F.col("n") + 1)).alias("rest")))
+    rare = scored.select("row", F.explode("rare").alias("key"))
+    asked = contexts.unionByName(rare.select("key", F.lit(0).cast("long").alias("n")).distinct())
+    weighed = weigh_contexts(asked.groupBy("key").agg(F.sum("n").alias("n")))
+    rare = rare.join(weighed.select("key", "score"), "key").groupBy("row").agg(F.sum("score").alias("uncommon"))
     share = math.log10(tokens + distinct + 1)
+    scored = scored.join(rare, "row", "left").withColumn(
+        "score", F.col("common") + F.coalesce("uncommon", F.lit(0.0)))
     return scored.join(seldom, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_often") + F.coalesce("n_seldom", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

@@ -8,13 +8,20 @@ from functools import cache
 import numpy as np
 
 from seriesflow.llm import context_tree
-from seriesflow.llm.context_tree import DEPTH, Table, build_tree, encode, grams, score_texts
+from seriesflow.llm.context_tree import (DEPTH, Table, encode, grams, log10_chances, score_texts, summed, weigh_long,
+                                         weigh_short)
 
 
-def trained(texts, depth=DEPTH):
-    keys, counts = np.unique(grams([encode(t) for t in texts], depth), return_counts=True)
-    nothing = (keys[:0], counts[:0])
-    return build_tree([nothing] * depth + [(keys, counts)])
+class Trained:
+    def __init__(self, texts, depth=DEPTH):
+        self.found = np.unique(grams([encode(t) for t in texts], depth), return_counts=True)
+        self.shape = min(depth, 3), depth
+
+    def log10(self, asked):
+        keys, counts = summed(np.r_[self.found[0], asked], np.r_[self.found[1], np.zeros(len(asked), int)])
+        chances, shorter = weigh_long(keys, counts, *self.shape)
+        scores = log10_chances(keys, chances, weigh_short(*shorter, self.shape[0]), *self.shape)
+        return scores[np.searchsorted(keys, asked)]
 
 
 def test_table_finds_what_it_holds():
@@ -26,7 +33,7 @@ def test_table_finds_what_it_holds():
 
 def test_chances_follow_the_weighting_recursion():
     texts, depth = ["abab abba", "abba", "baab"], 2
-    model = trained(texts, depth)
+    model = Trained(texts, depth)
     counts = defaultdict(lambda: [0, 0])
     for text in texts:
         data = b"\n" * depth + encode(text)
@@ -62,7 +69,7 @@ def test_chances_follow_the_weighting_recursion():
 
 
 def test_probabilities_of_all_bytes_sum_to_one():
-    model = trained(["the cat sat on the mat"] * 3 + ["another line"])
+    model = Trained(["the cat sat on the mat"] * 3 + ["another line"])
     for text in ("the c", "zzzzz", "é"):
         context = grams([encode(text)])[-1:] >> np.uint64(8) << np.uint64(8)
         assert math.isclose((10 ** model.log10(context | np.arange(256, dtype=np.uint64))).sum(), 1, abs_tol=1e-5)
@@ -87,3 +94,15 @@ def test_word_model_by_brute_force_and_held_out_texts(spark, monkeypatch):
     assert max(score[i] for i in range(100, 150)) < 0 and min(score[i] for i in range(100, 150)) > score[202]
     assert score_texts(docs.limit(0), docs.limit(0)).count() == 0
     assert all(r.score < 0 for r in score_texts(docs, docs.limit(0)).collect())
+
+
+def test_a_context_seen_once_counts_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "FREQUENT_CONTEXTS", 1e-5)
+    rng = random.Random(6)
+    filler = [" ".join("".join(rng.choices("aeioun", k=4)) for _ in range(60_000)) for _ in range(10)]
+    learnt, asked = [*filler, "Qwyxzvk"], ["qwyxzvk", "qwyvzxk", "aeio nuae"]
+    docs = spark.createDataFrame(list(enumerate(learnt + asked)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(docs.where("doc_id > 10"), docs.where("doc_id < 11")).collect()}
+    model = Trained(learnt)
+    for i, text in enumerate(asked, 11):
+        assert math.isclose(found[i], model.log10(np.unique(grams([encode(text)]))).sum(), abs_tol=1e-3), text
