@@ -41,8 +41,8 @@ Bins = list[list[int]]
 def load_encoding(vocabulary: str):
     """A fast encoder for the byte-level vocabulary in the text of a ``tokenizers`` JSON file.
 
-    Gives the ids that the ``tokenizers`` library gives.  Names of special tokens in a
-    text are ordinary text.
+    Gives the ids that the ``tokenizers`` library gives, if it encodes with
+    ``allowed_special="all"``: the name of a special token in a text is that token.
     """
     import tiktoken
 
@@ -50,9 +50,9 @@ def load_encoding(vocabulary: str):
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     model = json.loads(vocabulary)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int) -> DataFrame:
@@ -66,11 +66,11 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(shared.value).encode_ordinary
+        encoding = load_encoding(shared.value)
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column(1)):
-                ids = encode(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(SEPARATOR)
                 packed = memoryview(np.array(ids, dtype="<u4").tobytes())
                 start, end, piece = 0, len(ids) % capacity or min(capacity, len(ids)), 0

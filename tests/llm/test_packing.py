@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from seriesflow.llm.packing import best_fit, cross, evolve, load_encoding, pack, pack_documents
 
 TEXTS = ["The cat's  sat \n\n on  1234 mats!", "É a b  \t", "<|endoftext|> don't", "", " ", "日本語 😀 x" * 3, "a" * 500,
-         "tab\tand\r\nline", "…—“quoted”—…"]
+         "tab\tand\r\nline", "…—“quoted”—…", "a <|endoftext|> b", "a\n <|endoftext|><|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -21,16 +21,14 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def tokenizer(vocabulary):
-    found = Tokenizer.from_file(vocabulary)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(vocabulary)
 
 
 def test_ids_are_those_of_the_tokenizers_library(vocabulary, tokenizer):
     with open(vocabulary, encoding="utf-8") as file:
         encoding = load_encoding(file.read())
     for text in TEXTS:
-        assert encoding.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def check_bins(sizes, capacity, bins):
