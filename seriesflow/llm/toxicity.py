@@ -1,8 +1,9 @@
 """Score texts for toxicity with a learned lexicon that also catches misspelled terms.
 
 ``fit_lexicon`` learns terms from labelled texts: words, or stems that many words
-begin with, which toxic texts use and clean ones don't.  A term's support counts the
-different words that stand before it, so copies of one text count once.
+begin with, which toxic texts use far more than clean ones; a clean text may still quote
+them, or be labelled wrongly.  A term's support counts the different words that stand
+before it, so copies of one text count once.
 
 A word is looked up by running a Levenshtein automaton of the word over the trie of
 the lexicon, which finds every term within one edit.  What a match is worth depends on
@@ -12,6 +13,7 @@ reporting, a term is more likely cited than meant.  Those values are learned too
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,6 +35,10 @@ CONTEXT = 24
 FUZZY_LENGTH = 5
 #: Letters of the shortest term, and of the longest prefix that is counted.
 SHORTEST_TERM, LONGEST_TERM = 4, 16
+#: Toxic uses of a term for each clean one, at least, with half a use added to both.
+LEAST_RATIO = 5
+#: Least evidence that this isn't chance: how many times likelier its uses are at its own share of toxic ones, as a logarithm.
+LEAST_EVIDENCE = 10
 #: What a match is worth before any evidence, by (edits, quoted), and how many texts that counts as.
 PRIOR_WORTH = {(0, False): 0.95, (0, True): 0.5, (1, False): 0.75, (1, True): 0.4}
 PRIOR_ROWS = 4
@@ -127,7 +133,7 @@ def _quoted(text: str, start: int, end: int) -> bool:
 
 
 def choose_terms(support: dict[str, int]) -> dict[str, bool]:
-    """Terms among prefixes that only toxic texts use; the value is True for a stem.
+    """Terms among prefixes that are typical of toxic texts; the value is True for a stem.
 
     Of each chain of such prefixes the shortest stands for all, unless one longer
     prefix holds nearly all of its support: then that one is the term.
@@ -150,23 +156,53 @@ def _prefixes(words: DataFrame) -> DataFrame:
         lambda n: F.substring("word", F.lit(1), n)))).drop("word")
 
 
-def _learn_terms(tokens: DataFrame, least: int) -> dict[str, bool]:
-    """Terms from ``tokens (toxic, word, before)``; only prefixes that pass reach the driver."""
-    support = (_prefixes(tokens.where("toxic = 1").select("word", "before").distinct().groupBy("word")
-                         .agg(F.count("*").alias("n")))
-               .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    clean = _prefixes(tokens.where("toxic = 0").select("word").distinct()).distinct()
-    return choose_terms({r.prefix: r.n for r in support.join(clean, "prefix", "left_anti").collect()})
+def is_typical(toxic_uses: int, clean_uses: int, toxic: int, clean: int) -> bool:
+    """Whether so many of the toxic and clean texts that use a term make it typical of toxic ones, and not by chance."""
+    share, uses = (toxic + 0.5) / (toxic + clean + 1), toxic_uses + clean_uses
+    evidence = sum(n * math.log(n / uses / part) for n, part in ((toxic_uses, share), (clean_uses, 1 - share)) if n)
+    return toxic_uses + 0.5 >= LEAST_RATIO * (clean_uses + 0.5) and evidence >= LEAST_EVIDENCE
+
+
+def _learn_terms(sample: DataFrame, tokens: DataFrame, least: int, toxic: int, clean: int) -> dict[str, bool]:
+    """Terms from ``tokens (toxic, word, before)`` of ``sample``, which has so many toxic and clean texts.
+
+    Only prefixes that pass reach the driver.  They are then counted by texts, as one long text may repeat a rare
+    word in many places.
+    """
+    words = tokens.select("toxic", "word", "before").distinct().groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("n"), F.count_if(F.col("toxic") == 0).alias("n_clean"))
+    support = _prefixes(words).groupBy("prefix").agg(F.sum("n").alias("n"), F.sum("n_clean").alias("n_clean"))
+    often = F.col("n") + 0.5 >= LEAST_RATIO * (F.col("n_clean") + 0.5)
+    found = {r.prefix: r.n for r in support.where((F.col("n") >= least) & often).collect()}
+
+    def prefixes_of(word: str) -> list[str]:
+        return [word[:n] for n in range(SHORTEST_TERM - 1, min(len(word), LONGEST_TERM) + 1) if word[:n] in found]
+
+    def users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, list[str]] = {}
+        for batch in batches:
+            rows = []
+            for text, label in zip(*(c.to_pylist() for c in batch.columns)):
+                words = set(WORD.findall(text.lower()))
+                known.update((w, prefixes_of(w)) for w in words if w not in known)
+                rows += [(prefix, label) for prefix in {p for w in words for p in known[w]}]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
+                                              pa.array([r[1] for r in rows], pa.int32())], names=["prefix", "toxic"])
+
+    texts = sample.select("text", "toxic").mapInArrow(users, "prefix string, toxic int").groupBy("prefix").agg(
+        F.count_if(F.col("toxic") == 1).alias("n"), F.count_if(F.col("toxic") == 0).alias("n_clean")).collect()
+    uses = {r.prefix: (min(r.n, found[r.prefix]), r.n_clean) for r in texts}
+    return choose_terms({p: n for p, (n, n_clean) in uses.items() if n >= least and is_typical(n, n_clean, toxic, clean)})
 
 
 def _matched_cells(sample: DataFrame, lexicon: Lexicon) -> dict[tuple[int, bool], tuple[int, int]]:
-    """For each kind of match, the toxic texts whose strongest evidence may be it, and all such texts."""
+    """For each kind of match, the toxic texts whose strongest match is of it, and all such texts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int | None] = {}
         for batch in batches:
-            rows = [(edits, quoted, toxic) for text, toxic in zip(*(c.to_pylist() for c in batch.columns))
-                    for edits, quoted in set(lexicon.matches(text, known)) or {(-1, False)}]
+            rows = [(*max(lexicon.matches(text, known), key=PRIOR_WORTH.get, default=(-1, False)), toxic)
+                    for text, toxic in zip(*(c.to_pylist() for c in batch.columns))]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
                                               pa.array([r[1] for r in rows], pa.bool_()),
                                               pa.array([r[2] for r in rows], pa.int32())],
@@ -188,11 +224,11 @@ def _clean_lookalikes(words: DataFrame, lexicon: Lexicon) -> frozenset[str]:
     return frozenset(r.word for r in words.mapInArrow(near, "word string").collect())
 
 
-def fit_lexicon(labelled: DataFrame, max_rows: int = 20_000, least: int = 5, least_share: float = 0.005,
+def fit_lexicon(labelled: DataFrame, max_rows: int = 20_000, least: int = 5,
                 text_col: str = "text", label_col: str = "toxic") -> Lexicon:
     """Learn a lexicon from labelled texts, of which about ``max_rows`` are used.
 
-    A term needs a support of ``least``, and of ``least_share`` of the toxic texts.
+    A term needs a support of ``least`` in toxic texts, however many there are.
     Rows without text or label are ignored.  Without toxic rows the lexicon is empty
     and every text gets the same low score.
 
@@ -202,22 +238,22 @@ def fit_lexicon(labelled: DataFrame, max_rows: int = 20_000, least: int = 5, lea
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
         "text IS NOT NULL AND toxic IS NOT NULL")
     sample = stored(bounded_sample(usable, max_rows, "text").distinct(), "labelled-texts")
-    toxic = sample.where("toxic = 1").count()
+    toxic, clean = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     tokens = sample.select("toxic", "text", words.alias("words")).select(
         "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"),
         F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before")))
         .alias("t")).select("toxic", "half", "t.word", "t.before").where(F.length("word") >= SHORTEST_TERM - 1)
-    lexicon = Lexicon(_learn_terms(tokens, max(least, int(least_share * toxic))))
+    lexicon = Lexicon(_learn_terms(sample, tokens, least, toxic, clean))
     if not lexicon.terms:
         return lexicon
-    clean = tokens.where("toxic = 0")
-    seen = _clean_lookalikes(clean.where("half = 0").select("word").distinct(), lexicon)
+    clean_tokens = tokens.where("toxic = 0")
+    seen = _clean_lookalikes(clean_tokens.where("half = 0").select("word").distinct(), lexicon)
     cells = _matched_cells(sample.where(F.pmod(F.xxhash64("text"), F.lit(2)) == 1), Lexicon(lexicon.terms, seen))
     worth = {cell: (cells.get(cell, (0, 0))[0] + PRIOR_ROWS * prior) / (cells.get(cell, (0, 0))[1] + PRIOR_ROWS)
              for cell, prior in PRIOR_WORTH.items()}
     missed, unmatched = cells.get((-1, False), (0, 0))
-    unseen = _clean_lookalikes(clean.where("half = 1").select("word").distinct(), lexicon)
+    unseen = _clean_lookalikes(clean_tokens.where("half = 1").select("word").distinct(), lexicon)
     return Lexicon(lexicon.terms, seen | unseen, worth, (missed + 0.1) / (unmatched + 1))
 
 

@@ -59,3 +59,18 @@ def test_learns_from_labels_and_handles_odd_rows(spark):
     assert [r.toxicity >= 0.7 for r in score_toxicity(odd, lexicon).collect()] == [False, False, True, False]
     none = fit_lexicon(table.limit(0))
     assert not none.terms and score_toxicity(odd, none).where("toxicity < 0.7").count() == 4
+
+
+def test_quotations_in_clean_texts_leave_the_term_and_lower_the_worth_of_quotes(spark):
+    rng, rows = random.Random(3), []
+    for i in range(9000):  # made-up texts and insults; one in three is toxic, a few clean ones quote an insult
+        words = [f"w{rng.randrange(3000)}x" for _ in range(12)]
+        if i % 3 == 0:
+            words.insert(6, "snarkling" if i % 720 == 0 else "blorpish")
+        elif i % 60 == 1:
+            words.insert(6, '"blorpish"')
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    lexicon = fit_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.terms == {"blorpish": False, "snarkling": False}
+    assert lexicon.score("you blorpish thing", {}) >= 0.7 and lexicon.score("a snarkling", {}) >= 0.7
+    assert lexicon.score('the sign read "blorpish" in red', {}) < 0.3
