@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import (chunking, context_tree, decontamination, language, licences, packing, quality, simhash,
-                            toxicity, warc)
+from seriesflow.llm import (chunking, context_tree, decontamination, language, licences, packing, quality, repeats,
+                            simhash, toxicity, warc)
 from seriesflow.llm.common import fold
 from seriesflow.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def document_licences(spark: SparkSession, base: str) -> DataFrame:
     """Find the licence notices of all documents."""
     docs = read_table(spark, base, "documents")
     return licences.scan_licences(docs, licences.fit_licences(docs))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Remove from all documents what stands in 50 bytes that a document with a smaller id has too."""
+    return repeats.remove_repeats(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

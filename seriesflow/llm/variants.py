@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.common import partitions, stored
-from seriesflow.llm.suffixes import suffix_ranks
+from seriesflow.llm.suffixes import suffix_order
 
 #: Words that one task indexes, on average.
 PART_WORDS = 50_000
@@ -43,7 +43,7 @@ class WordIndex:
         text = np.full(len(letters) + len(words) + 1, DELIMITER, dtype=np.int64)
         text[np.arange(len(letters)) + np.repeat(np.arange(len(words)), self.lengths) + 1] = self.codes
         text = text[::-1]
-        order = np.argsort(suffix_ranks(text, int(self.lengths.max(initial=0)) + 3), kind="stable")
+        order = suffix_order(text, int(self.lengths.max(initial=0)) + 3)[0]
         self.size = len(text)
         self.before = text[order - 1]
         by_symbol = np.argsort(self.before, kind="stable")
