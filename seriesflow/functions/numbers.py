@@ -69,6 +69,11 @@ def two_digits(x: Column) -> Column:
     return F.lpad(x.cast("string"), 2, "0")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The date of a ``timestamp`` in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / F.lit(86400)).cast("int"))
+
+
 def format_utc_seconds(ts: Column | str) -> Column:
     """Format a ``timestamp`` as ``dd-MM-yyyy HH:mm:ss`` in UTC.
 
@@ -76,10 +81,9 @@ def format_utc_seconds(ts: Column | str) -> Column:
     zone.
     """
     secs = F.unix_seconds(col_of(ts))
-    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
     sod = F.pmod(secs, F.lit(86400))
     return F.concat(
-        F.date_format(day, "dd-MM-yyyy"), F.lit(" "),
+        F.date_format(utc_day(ts), "dd-MM-yyyy"), F.lit(" "),
         two_digits(F.floor(sod / 3600)), F.lit(":"),
         two_digits(F.floor(F.pmod(sod, 3600) / 60)), F.lit(":"),
         two_digits(F.pmod(sod, 60)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.functions.numbers import format_utc_seconds
+from seriesflow.functions.numbers import format_utc_seconds, utc_day
 from seriesflow.operators import decode as dec
 from seriesflow.operators.model import predict, register_classifier
 from seriesflow.plans.common import LENGTH, frozen_model, log, table, training_pairs
@@ -31,6 +31,13 @@ def topic(spark: SparkSession, base: str) -> DataFrame:
     return read_messages(spark, topic_path(base))
 
 
+def topic_in_parts(spark: SparkSession, base: str, parts: int = 4) -> str:
+    """A copy of the stored topic in several files, which a stream can take in one at a time."""
+    folder = fresh_folder(spark, "topic")
+    topic(spark, base).repartition(parts).write.parquet(folder)
+    return folder
+
+
 def decode_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every message with its key text and validated numbers (null when invalid)."""
     return dec.decode_messages(topic(spark, base), LENGTH, on_invalid="null")
@@ -52,7 +59,7 @@ def input_drift_report(spark: SparkSession, base: str) -> DataFrame:
     """Each day's valid series against the model's training statistics, to see when to retrain."""
     model = frozen_model(spark, base)
     valid = dec.message_outcomes(topic(spark, base), LENGTH).where(F.col("reason").isNull())
-    values = valid.select(F.to_date("timestamp").alias("day"), F.posexplode("values").alias("t", "x"))
+    values = valid.select(utc_day("timestamp").alias("day"), F.posexplode("values").alias("t", "x"))
     pooled = values.groupBy("day").agg(F.count_if(F.col("t") == 0).alias("series"), F.avg("x").alias("mean"),
                                        F.stddev_pop("x").alias("deviation"))
     return pooled.withColumns({"mean_shift": (F.col("mean") - model.mean) / model.std,
@@ -94,9 +101,11 @@ def read_message_source(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_message_sink(spark: SparkSession, base: str) -> DataFrame:
-    """Key and value text of every message appended to a folder sink, across a restart."""
-    sink, ckpt = fresh_folder(spark, "sink"), fresh_folder(spark, "sink-ckpt")
-    run_twice(lambda: jobs.copy_stream(spark, topic_path(base), sink, ckpt))
+    """Key and value text of every message appended to a folder sink, stopped part way and resumed."""
+    source, sink, ckpt = topic_in_parts(spark, base), fresh_folder(spark, "sink"), fresh_folder(spark, "sink-ckpt")
+    start = lambda: jobs.copy_stream(spark, source, sink, ckpt, max_per_trigger=1)
+    jobs.stop_after(start())
+    jobs.wait(start())
     return spark.read.parquet(sink).select("key", "value")
 
 
