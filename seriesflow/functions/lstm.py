@@ -94,6 +94,13 @@ def forward(params: dict[str, np.ndarray], x: np.ndarray, keep: bool = False):
     return (probs, h, cache) if keep else probs
 
 
+def class_after_each_step(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """The likeliest class after every step of ``x``, reading the state out there; shape (batch, steps)."""
+    _, h_last, cache = forward(params, x, keep=True)
+    states = [step[0] for step in cache[1:]] + [h_last]
+    return np.stack([softmax(h @ params["V"] + params["d"]).argmax(axis=1) for h in states], axis=1)
+
+
 def loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray, labels: np.ndarray):
     """Mean cross-entropy of a batch and its gradient for every parameter."""
     n, steps = x.shape

@@ -93,3 +93,18 @@ def misclassified(scored: DataFrame, class_names: tuple[str, ...], key: str = "s
                     class_name_of("label", class_names).alias("true_class"),
                     class_name_of("prediction", class_names).alias("predicted_class"),
                     F.array_max("probs").alias("confidence")))
+
+
+def accuracy_by_step(scored: DataFrame, classes: str = "classes", label: str = "label") -> DataFrame:
+    """``(t, n, accuracy, settled)`` from the class predicted after every step.
+
+    ``settled`` is the share of series whose prediction no longer changes from step ``t`` on.
+    """
+    final = F.element_at(classes, -1)
+    # Seen from the end: how many predictions equal the last one before another comes up.
+    unlike = F.array_position(F.transform(F.reverse(classes), lambda c: c != final), True)
+    since = F.when(unlike > 0, F.size(classes) - unlike + 1).otherwise(0)
+    steps = scored.select(F.col(label).alias("label"), since.alias("since"), F.posexplode(classes).alias("t", "class"))
+    return steps.groupBy("t").agg(
+        F.count("*").alias("n"), F.avg((F.col("class") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg((F.col("t") >= F.col("since")).cast("double")).alias("settled"))

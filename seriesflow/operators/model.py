@@ -148,6 +148,19 @@ def probabilities_udf(spark: SparkSession, model: ChartModel):
     return chart_probabilities.asNondeterministic()
 
 
+def classes_by_step(df: DataFrame, model: ChartModel, name: str = "classes") -> DataFrame:
+    """Add the class predicted after every step of ``values``, as an array; series must have ``model.length`` numbers."""
+    shipped = df.sparkSession.sparkContext.broadcast({k: np.asarray(v) for k, v in model.params.items()})
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def step_classes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for series in batches:
+            found = lstm.class_after_each_step(shipped.value, np.stack(series.to_numpy())) if len(series) else []
+            yield pd.Series([row.astype(np.int32) for row in found], dtype=object)
+
+    return df.withColumn(name, step_classes(standardized("values", model.mean, model.std)))
+
+
 def standardized(values: Column | str, mean: float, std: float) -> Column:
     """``(x - mean) / std`` for every element; nulls stay null."""
     return F.transform(col_of(values), lambda x: (x - F.lit(float(mean))) / F.lit(float(std)))

@@ -9,7 +9,7 @@ from seriesflow.functions.numbers import all_present, format_local_seconds
 from seriesflow.operators import evaluation as ev
 from seriesflow.operators.decode import decode_messages
 from seriesflow.operators.episodes import cut_windows, find_episodes
-from seriesflow.operators.model import predict
+from seriesflow.operators.model import classes_by_step, predict
 from seriesflow.operators.series import assemble_events, assemble_readings, incomplete_series
 from seriesflow.plans.common import CLASSES, LENGTH, charts, frozen_model, table, training_pairs
 from seriesflow.sources import corpus
@@ -38,6 +38,12 @@ def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
     return ev.classification_metrics(scored_charts(spark, base), model.class_names)
 
 
+def accuracy_by_step(spark: SparkSession, base: str) -> DataFrame:
+    """How many charts the frozen model names right after each of their steps, and how many for good."""
+    rows = charts(spark, base).select("label", "values")
+    return ev.accuracy_by_step(classes_by_step(rows, frozen_model(spark, base)))
+
+
 def cross_entropy_loss(spark: SparkSession, base: str) -> DataFrame:
     """Mean cross-entropy of the frozen model over all valid charts."""
     return ev.cross_entropy(scored_charts(spark, base)).select("n", "loss")
