@@ -26,16 +26,23 @@ def fold(id_column: str, folds: int) -> Column:
 
 
 def bounded_sample(df: DataFrame, max_rows: int, key: str) -> DataFrame:
-    """About ``max_rows`` rows at most, chosen by a hash of ``key`` (all rows if there are fewer).
+    """The different rows of ``df``, or those of about ``max_rows`` values of ``key`` if it has more.
 
-    The same rows come out for the same table under any partitioning.
+    Values are chosen by their hash, and copies of a row count once, so the same rows come out for
+    the same table under any partitioning, however large it is.
     """
-    rows = df.count()
-    if rows <= max_rows:
-        return df
-    steps = 1_000_000
-    share = int(steps * max_rows / rows)
-    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(steps)) < share)
+    values = df.agg(F.approx_count_distinct(key)).first()[0]
+    if values > max_rows:
+        df = df.where(F.xxhash64(F.col(key), F.lit("sample")) < int(2**64 * max_rows / values) - 2**63)
+    return df.distinct()
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def partitions(spark: SparkSession) -> int:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.llm.common import bounded_sample
+from seriesflow.llm.common import bounded_sample, unused_name
 
 UNKNOWN = "und"
 PROFILE_LENGTH = 400
@@ -92,13 +92,16 @@ def distances(text: str | None, index: dict[str, tuple[np.ndarray, np.ndarray]],
 
 
 def identify_language(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "text",
-                      lang_col: str = "lang_pred", score_col: str = "lang_score") -> DataFrame:
+                      lang_col: str = "lang_pred", score_col: str = "lang_score",
+                      distance_col: str | None = None) -> DataFrame:
     """``docs`` with the nearest language and a confidence from 0 to 1 (columns of these names are replaced).
 
+    With ``distance_col`` the distance to that language is added too: 1 if the text shares nothing with it.
+
     The confidence compares the nearest language with the next: 0.5 for a tie, more
     the further apart they are.  Ties go to the first language by name.  A text
     that is null or has no letter is ``und`` with confidence 0, as is every text if there are
-    no profiles.
+    no profiles.  Repeated rows come back as often as they came in.
     """
     length = max(map(len, profiles.values()), default=0)
     index = {}
@@ -108,15 +111,17 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], text_col:
         index[lang] = (grams[order], order)
 
     def identify(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, nearest = [], [], []
         for text in texts:
             near = sorted(distances(text.as_py(), index, length).items(), key=lambda x: x[1])
             best, after = (near[0][1], near[1][1]) if len(near) > 1 else (0.0, 1.0)
             names.append(near[0][0] if near else UNKNOWN)
             scores.append((after / (best + after) if best + after else 0.5) if near else 0.0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                          names=["lang", "score"])
-
-    named = F.arrow_udf(identify, "lang string, score double")(F.col(text_col))
-    return docs.withColumn("_language", named).withColumns(
-        {lang_col: F.col("_language.lang"), score_col: F.col("_language.score")}).drop("_language")
+            nearest.append(near[0][1] if near else 1.0)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                           pa.array(nearest, pa.float64())], names=["lang", "score", "distance"])
+
+    named, held = F.arrow_udf(identify, "lang string, score double, distance double")(F.col(text_col)), unused_name(docs, "_language")
+    added = {lang_col: "lang", score_col: "score"} | ({distance_col: "distance"} if distance_col else {})
+    return docs.withColumn(held, named).withColumns(
+        {name: F.col(held)[part] for name, part in added.items()}).drop(held)

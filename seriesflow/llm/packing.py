@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import random
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,26 @@ def load_encoding(vocabulary: str):
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def document_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids.
+
+    The fast encoder gives up on very long runs of white space; the ``tokenizers`` library encodes such texts.
+    """
+    from tokenizers import Tokenizer
+
+    encoding, patient = load_encoding(vocabulary), []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            if not patient:
+                patient.append(Tokenizer.from_str(vocabulary))
+            return patient[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int) -> DataFrame:
     """``docs (doc_id, text)`` as pieces of at most ``capacity`` ids: ``doc_id, piece, start, length, ids_crc32``.
 
@@ -66,11 +86,11 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(shared.value)
+        encode = document_encoder(shared.value)
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column(1)):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 ids.append(SEPARATOR)
                 packed = memoryview(np.array(ids, dtype="<u4").tobytes())
                 start, end, piece = 0, len(ids) % capacity or min(capacity, len(ids)), 0

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.common import stored
+from seriesflow.llm.common import partitions, stored
 from seriesflow.session import fresh_folder
 from seriesflow.sources.storage import open_storage, qualified
 
@@ -233,7 +233,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)], names=names)
 
-    return archives.select("path").repartition("path").mapInArrow(
+    # The number keeps Spark from giving all the short paths to one task.
+    return archives.select("path").repartition(partitions(archives.sparkSession), "path").mapInArrow(
         read, "page_id long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")
 
 

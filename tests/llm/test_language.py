@@ -35,3 +35,10 @@ def test_texts_go_to_their_language_and_odd_rows_are_defined(spark):
     assert all(0 <= r.lang_score <= 1 and (r.lang_score == 0) == (r.want == "und") for r in found)
     assert identify_language(table.limit(0), profiles).count() == 0
     assert {r.lang_pred for r in identify_language(table, {}).collect()} == {"und"}
+
+
+def test_distance_tells_unknown_scripts(spark):
+    profiles = fit_profiles(spark.createDataFrame(list(TEXTS.items()), "lang string, text string"))
+    table = spark.createDataFrame([("Ελληνικά",), ("to",), ("der",), ("7",)], "text string")
+    far = [r.far for r in identify_language(table, profiles, distance_col="far").collect()]
+    assert far[0] == far[3] == 1 and far[1] < 1 and far[2] < 1

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from seriesflow.llm.packing import best_fit, cross, evolve, load_encoding, pack, pack_documents
+from seriesflow.llm.packing import best_fit, cross, document_encoder, evolve, load_encoding, pack, pack_documents
 
 TEXTS = ["The cat's  sat \n\n on  1234 mats!", "É a b  \t", "<|endoftext|> don't", "", " ", "日本語 😀 x" * 3, "a" * 500,
          "tab\tand\r\nline", "…—“quoted”—…", "a <|endoftext|> b", "a\n <|endoftext|><|endoftext|>"]
@@ -36,6 +36,13 @@ def check_bins(sizes, capacity, bins):
     assert all(0 < sum(sizes[i] for i in b) <= capacity for b in bins)
 
 
+def test_very_long_white_space_is_encoded(vocabulary, tokenizer):
+    with open(vocabulary, encoding="utf-8") as file:
+        encode = document_encoder(file.read())
+    for text in (" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "plain"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_genetic_steps_keep_solutions_valid_and_improve_them():
     rng = random.Random(5)
     sizes = [rng.randrange(200, 500) for _ in range(240)]
