@@ -14,21 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.llm import decontamination, language, packing, simhash, toxicity
-from seriesflow.llm.common import stored
+from seriesflow.llm.common import stored, unused_name
 from seriesflow.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that a lexicon learned from the labelled ones doesn't find toxic."""
+    """Documents that a lexicon learned from the labelled ones doesn't find toxic; null and empty texts stay."""
     labels = read_table(spark, base, "labels").select("doc_id", "toxic")
     lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score_toxicity(docs, lexicon, score_col="_toxicity").where("_toxicity < 0.7").drop("_toxicity")
+    score = unused_name(docs, "_toxicity")
+    return toxicity.score_toxicity(docs, lexicon, score_col=score).where(F.col(score) < 0.7).drop(score)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents in a language; those without a letter go."""
-    named = language.identify_language(docs, language.fit_profiles(docs), lang_col="_lang", score_col="_score")
-    return named.where(F.col("_lang") != language.UNKNOWN).drop("_lang", "_score")
+    """Documents in a known language; those go that are null, have no letter or share nothing with any language's profile."""
+    lang, score, distance = (unused_name(docs, name) for name in ("_lang", "_score", "_distance"))
+    named = language.identify_language(docs, language.fit_profiles(docs), lang_col=lang, score_col=score, distance_col=distance)
+    return named.where((F.col(lang) != language.UNKNOWN) & (F.col(distance) < 1)).drop(lang, score, distance)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
