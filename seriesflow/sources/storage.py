@@ -34,3 +34,21 @@ def open_storage(path: str):
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(arrow_uri(path))
+
+
+def complete_parts(spark: SparkSession, folder: str, name: str) -> tuple[dict[int, tuple[int, str]], int]:
+    """``{number: (run, path)}`` of the tables ``{folder}/{name}={number}/run={run}`` that were written whole.
+
+    If several runs wrote a part, the last one counts.  Also returns the number for the next run.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}=*/run=*")
+    system = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, last = {}, 0
+    for status in system.globStatus(pattern) or ():
+        path = status.getPath()
+        run, number = (int(p.getName().split("=")[1]) for p in (path, path.getParent()))
+        last = max(last, run)
+        if run > found.get(number, (0,))[0] and system.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            found[number] = (run, path.toString())
+    return found, last + 1

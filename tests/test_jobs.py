@@ -19,6 +19,9 @@ from seriesflow.plans import live, scoring, training
 from seriesflow.plans.common import frozen_model
 from seriesflow.plans.messages import replay_split_to_stream, score_message_batch
 from seriesflow.plans.preparation import chart_split
+from seriesflow.sources.messages import MESSAGE_SCHEMA
+from seriesflow.streaming import live_model
+from seriesflow.streaming.jobs import wait
 from tests.test_training import made_up_series
 
 START = dt.datetime(2026, 5, 3, 21, 59, 30)
@@ -197,6 +200,26 @@ def test_retrained_model_scores_the_topic(spark, sf001):
     assert sum(same) >= 0.6 * len(same)
 
 
+def test_a_running_scorer_takes_a_new_model(spark, sf001):
+    rows = live.replace_live_model(spark, sf001).orderBy("partition", "offset").collect()
+    frozen = {(r.partition, r.offset): r.value for r in score_message_batch(spark, sf001).collect()}
+    assert [(r.partition, r.offset) for r in rows] == sorted(frozen)
+    assert {r.version for r in rows} == {1, 2}
+    assert all(a.version <= b.version for a, b in zip(rows, rows[1:]) if a.partition == b.partition)
+    assert all(r.class_name == frozen[r.partition, r.offset] for r in rows if r.version == 1)
+    assert all((r.class_name is None) == (frozen[r.partition, r.offset] is None) for r in rows)
+
+
+def test_a_batch_that_is_run_again_counts_once(spark, scratch, base, classify):
+    model = frozen_model(spark, base)
+    assert [live_model.add_version(spark, model, f"{scratch}/models") for _ in range(2)] == [1, 2]
+    message = [(bytearray(b"k"), bytearray(text(RISING).encode()), "t", 0, 5, START, 0)]
+    spark.createDataFrame(message, MESSAGE_SCHEMA).write.parquet(f"{scratch}/in")
+    for checkpoint in ("first", "again"):       # a new checkpoint makes the scorer repeat batch 0
+        wait(live_model.score_with_newest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/models", f"{scratch}/{checkpoint}"))
+    assert [tuple(r) for r in live_model.scored_with_versions(spark, f"{scratch}/out").collect()] == [(0, 5, "k", classify(RISING)[0], 2)]
+
+
 def test_the_scorer_program(spark, base, scratch, classify):
     save_model(spark, frozen_model(spark, base), f"{scratch}/model")
     arguments = ["unused:9092", f"{scratch}/in", f"{scratch}/out", "--model", f"{scratch}/model", "--checkpoint", f"{scratch}/ckpt",
