@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.numbers import format_utc_seconds, utc_day
 from seriesflow.operators import decode as dec
+from seriesflow.operators.distribution import by_day_and_month, daily_summaries, distribution_report
 from seriesflow.operators.model import predict, register_classifier
 from seriesflow.plans.common import LENGTH, frozen_model, log, table, training_pairs
 from seriesflow.session import fresh_folder
@@ -66,6 +67,24 @@ def input_drift_report(spark: SparkSession, base: str) -> DataFrame:
                                "deviation_ratio": F.col("deviation") / model.std})
 
 
+def distribution_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of the live values by day and month, and how far they are from the training values.
+
+    Each day's summary is stored; months are built from the stored days.
+    """
+    valid = dec.message_outcomes(topic(spark, base), LENGTH).where(F.col("reason").isNull())
+    trained = training_pairs(spark, base).where(F.col("split") == "train").select(F.lit(None).cast("date").alias("day"),
+                                                                                  F.explode("values").alias("x"))
+    stored = []
+    for purpose, values in (("live-days", valid.select(utc_day("timestamp").alias("day"), F.explode("values").alias("x"))),
+                            ("trained", trained)):
+        folder = fresh_folder(spark, purpose)
+        daily_summaries(values).write.parquet(folder)
+        stored.append(spark.read.parquet(folder))
+    live, reference = stored
+    return distribution_report(by_day_and_month(live), reference)
+
+
 def classify_payload_sql(spark: SparkSession, base: str) -> DataFrame:
     """The frozen classifier registered as a SQL function and called from SQL text."""
     name = register_classifier(spark, "classify_chart", frozen_model(spark, base), on_invalid="null")
