@@ -33,8 +33,10 @@ REPORTING = {"said", "says", "wrote", "called", "quote", "quoted", "word", "term
 CONTEXT = 24
 #: Words shorter than this must match exactly.
 FUZZY_LENGTH = 5
-#: Letters of the shortest term, and of the longest prefix that is counted.
-SHORTEST_TERM, LONGEST_TERM = 4, 16
+#: Letters of the shortest stem, and of the longest prefix that is counted, which stands for all words beginning with it.
+SHORTEST_STEM, LONGEST_STEM = 4, 16
+#: Letters of the shortest word that can be a term.
+SHORTEST_WORD = 2
 #: Toxic uses of a term for each clean one, at least, with half a use added to both.
 LEAST_RATIO = 5
 #: Least evidence that this isn't chance: how many times likelier its uses are at its own share of toxic ones, as a logarithm.
@@ -136,24 +138,34 @@ def choose_terms(support: dict[str, int]) -> dict[str, bool]:
     """Terms among prefixes that are typical of toxic texts; the value is True for a stem.
 
     Of each chain of such prefixes the shortest stands for all, unless one longer
-    prefix holds nearly all of its support: then that one is the term.
+    prefix holds nearly all of its support: then that one is the term.  Prefixes too short
+    for a stem leave it to the longer ones.  A short word ends in a space and is a term as it stands.
     """
     longer: dict[str, list[str]] = defaultdict(list)
     for prefix in support:
         longer[prefix[:-1]].append(prefix)
-    terms = {}
-    for prefix in (p for p in support if p[:-1] not in support):
+    terms, todo = {}, [p for p in support if p[:-1] not in support]
+    while todo:
+        prefix = todo.pop()
         while longer[prefix] and max(support[p] for p in longer[prefix]) >= 0.8 * support[prefix]:
             prefix = max(longer[prefix], key=lambda p: (support[p], p))
-        if len(prefix) >= SHORTEST_TERM:
-            terms[prefix] = bool(longer[prefix])
+        if prefix.endswith(" "):
+            terms[prefix[:-1]] = False
+        elif len(prefix) >= SHORTEST_STEM:
+            terms[prefix] = bool(longer[prefix]) or len(prefix) == LONGEST_STEM
+        else:
+            todo += longer[prefix]
     return terms
 
 
 def _prefixes(words: DataFrame) -> DataFrame:
-    return words.withColumn("prefix", F.explode(F.transform(
-        F.sequence(F.lit(SHORTEST_TERM - 1), F.least(F.length("word"), F.lit(LONGEST_TERM))),
-        lambda n: F.substring("word", F.lit(1), n)))).drop("word")
+    """A row for each prefix of a word, and for a word too short for a stem one with a space after it."""
+    lengths = F.sequence(F.lit(SHORTEST_STEM - 1), F.greatest(F.lit(SHORTEST_STEM - 1), F.least(F.length("word"), F.lit(LONGEST_STEM))))
+    prefixes = F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))
+    whole = F.array(F.concat("word", F.lit(" ")))
+    return words.withColumn("prefix", F.explode(
+        F.when(F.length("word") >= SHORTEST_STEM, prefixes).when(F.length("word") == SHORTEST_STEM - 1, F.concat(prefixes, whole))
+        .otherwise(whole))).drop("word")
 
 
 def is_typical(toxic_uses: int, clean_uses: int, toxic: int, clean: int) -> bool:
@@ -176,7 +188,8 @@ def _learn_terms(sample: DataFrame, tokens: DataFrame, least: int, toxic: int, c
     found = {r.prefix: r.n for r in support.where((F.col("n") >= least) & often).collect()}
 
     def prefixes_of(word: str) -> list[str]:
-        return [word[:n] for n in range(SHORTEST_TERM - 1, min(len(word), LONGEST_TERM) + 1) if word[:n] in found]
+        prefixes = [word[:n] for n in range(SHORTEST_STEM - 1, min(len(word), LONGEST_STEM) + 1)]
+        return [p for p in (*prefixes, word + " ") if p in found]
 
     def users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[str]] = {}
@@ -243,7 +256,7 @@ def fit_lexicon(labelled: DataFrame, max_rows: int = 20_000, least: int = 5,
     tokens = sample.select("toxic", "text", words.alias("words")).select(
         "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"),
         F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before")))
-        .alias("t")).select("toxic", "half", "t.word", "t.before").where(F.length("word") >= SHORTEST_TERM - 1)
+        .alias("t")).select("toxic", "half", "t.word", "t.before").where(F.length("word") >= SHORTEST_WORD)
     lexicon = Lexicon(_learn_terms(sample, tokens, least, toxic, clean))
     if not lexicon.terms:
         return lexicon
@@ -260,7 +273,7 @@ def fit_lexicon(labelled: DataFrame, max_rows: int = 20_000, least: int = 5,
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``score_col`` from 0 to 1 (replaced if it exists).
 
-    Null and empty texts get the score of a text without any match.
+    Null and empty texts get the score of a text without any match.  Repeated rows come back as often as they came in.
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -74,3 +74,17 @@ def test_quotations_in_clean_texts_leave_the_term_and_lower_the_worth_of_quotes(
     assert lexicon.terms == {"blorpish": False, "snarkling": False}
     assert lexicon.score("you blorpish thing", {}) >= 0.7 and lexicon.score("a snarkling", {}) >= 0.7
     assert lexicon.score('the sign read "blorpish" in red', {}) < 0.3
+
+
+def test_short_and_long_terms_are_learnt(spark):
+    rng, rows = random.Random(5), []
+    insults = ["zub", "vo", "grumblesnarkification", "snagrel", "snabbot"]  # made up
+    for i in range(3000):
+        words = [f"w{rng.randrange(3000)}x" for _ in range(12)] + ["zu", "of", "subject"]
+        if i % 3 == 0:
+            words.insert(rng.randrange(12), insults[i // 3 % 5])
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    lexicon = fit_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.terms == {"zub": False, "vo": False, "grumblesnarkific": True, "snagrel": False, "snabbot": False}
+    assert all(lexicon.score(f"you {w} there", {}) >= 0.7 for w in insults)
+    assert all(lexicon.score(f"you {w} there", {}) < 0.3 for w in ("zubs", "zu", "vox", "subject"))
