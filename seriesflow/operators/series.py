@@ -20,18 +20,19 @@ def to_long(df: DataFrame, key: str = "series_id", values: str = "values") -> Da
 
 
 def assemble_readings(points: DataFrame, length: int = 60, key: str = "series_id",
-                      time: str = "ts", tiebreak: str = "point_id", value: str = "value") -> DataFrame:
+                      time: str = "ts", tiebreak: str = "point_id", value: str = "value",
+                      keep_gaps: bool = False) -> DataFrame:
     """Long readings -> (key, ts of the ``length``-th reading, values).
 
     Readings delivered more than once (same ``tiebreak`` id) count once, null
-    values are dropped, and each series' readings are ordered by
+    values are dropped unless ``keep_gaps``, and each series' readings are ordered by
     ``(time, tiebreak)``.  Series with fewer than ``length`` readings are left
     out; longer ones keep their first ``length``.
     """
     order = Window.partitionBy(key).orderBy(time, tiebreak)
     # dense_rank gives the copies of one reading the same rank, so copies do
     # not push later readings out of the first ``length``.
-    ranked = (points.where(F.col(value).isNotNull())
+    ranked = (points.where(F.lit(keep_gaps) | F.col(value).isNotNull())
               .select(key, time, tiebreak, value)
               .withColumn("_rank", F.dense_rank().over(order))
               .where(F.col("_rank") <= length))
@@ -44,6 +45,27 @@ def assemble_readings(points: DataFrame, length: int = 60, key: str = "series_id
                     F.col("_points.value").alias("values")))
 
 
+def fill_gaps(df: DataFrame, values: str = "values", filled: str = "filled") -> DataFrame:
+    """Replace null elements by values on the line between their neighbours, and count them in ``filled``.
+
+    A gap at either end takes the nearest value.  Series without any value are left out.
+    """
+    series = F.col(values)
+    known = F.filter(F.transform(series, lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda k: k["x"].isNotNull())
+
+    def between(i):
+        before = F.try_element_at(F.filter("_known", lambda k: k["i"] < i), F.lit(-1))
+        after = F.try_element_at(F.filter("_known", lambda k: k["i"] > i), F.lit(1))
+        line = before["x"] + (after["x"] - before["x"]) * (i - before["i"]) / (after["i"] - before["i"])
+        return F.coalesce(line, before["x"], after["x"])
+
+    gaps = F.size(values) - F.size("_known")
+    return (df.withColumn("_known", known).where(F.size("_known") > 0)
+            .withColumn(filled, gaps)
+            .withColumn(values, F.when(F.col(filled) > 0, F.transform(series, lambda x, i: F.coalesce(x, between(i)))).otherwise(series))
+            .drop("_known"))
+
+
 def assemble_events(events: DataFrame, length: int = 60, key: str = "user_id",
                     order_by: tuple[str, ...] = ("ts", "event_id", "value")) -> DataFrame:
     """Each key's first ``length`` rows -> (series_id, ts of the last kept row, values).

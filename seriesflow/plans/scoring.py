@@ -10,7 +10,7 @@ from seriesflow.operators import evaluation as ev
 from seriesflow.operators.decode import decode_messages
 from seriesflow.operators.episodes import cut_windows, find_episodes
 from seriesflow.operators.model import classes_by_step, predict
-from seriesflow.operators.series import assemble_events, assemble_readings, incomplete_series
+from seriesflow.operators.series import assemble_events, assemble_readings, fill_gaps, incomplete_series
 from seriesflow.plans.common import CLASSES, LENGTH, charts, frozen_model, table, training_pairs
 from seriesflow.sources import corpus
 from seriesflow.sources.messages import as_message, publish_messages, series_messages
@@ -109,6 +109,13 @@ def score_assembled_series(spark: SparkSession, base: str) -> DataFrame:
     return predict(series, model).select("series_id", "ts", "probs", "prediction", "class_name")
 
 
+def score_series_with_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Long-form series classified although single readings failed: each gap is filled from its neighbours."""
+    model = frozen_model(spark, base)
+    series = fill_gaps(assemble_readings(table(spark, base, "series_points"), model.length, keep_gaps=True))
+    return predict(series, model).select("series_id", "ts", "filled", "values", "class_name")
+
+
 def process_shape_episodes(spark: SparkSession, base: str) -> DataFrame:
     """When each long-running process changed its shape, judged every 60 readings."""
     model = frozen_model(spark, base)
