@@ -15,10 +15,14 @@ Shapes, with ``H`` hidden units, ``K`` classes and gate order i, f, o, g::
 
 Training uses back-propagation through all steps, the mean cross-entropy over
 the batch, element-wise gradient clipping and the Nadam update (Dozat 2016).
+Mini-batches are small, so a call of NumPy costs more than its arithmetic.  Training therefore
+does as little as it can in each step, and the rest for all steps at once.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -54,10 +58,10 @@ def flatten(params: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def unflatten(vector: np.ndarray, hidden: int, classes: int) -> dict[str, np.ndarray]:
-    out, start = {}, 0
+    vector, out, start = np.asarray(vector, dtype=np.float64), {}, 0
     for name, shape in param_shapes(hidden, classes).items():
-        size = int(np.prod(shape))
-        out[name] = np.asarray(vector[start:start + size], dtype=np.float64).reshape(shape)
+        size = math.prod(shape)
+        out[name] = vector[start:start + size].reshape(shape)
         start += size
     return out
 
@@ -67,72 +71,130 @@ def softmax(s: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def forward(params: dict[str, np.ndarray], x: np.ndarray, keep: bool = False):
-    """Class probabilities for ``x`` of shape (batch, steps).
-
-    With ``keep`` the per-step gate values are returned too, for back-propagation.
-    """
+def states(params: dict[str, np.ndarray], x: np.ndarray) -> Iterator[np.ndarray]:
+    """The hidden state after every step of ``x`` of shape (batch, steps)."""
     W, U, b = params["W"], params["U"], params["b"]
     n, steps = x.shape
     hidden = U.shape[0]
     h = np.zeros((n, hidden))
     c = np.zeros((n, hidden))
-    cache = []
     for t in range(steps):
         z = x[:, t:t + 1] * W + h @ U + b
         i = sigmoid(z[:, :hidden])
         f = sigmoid(z[:, hidden:2 * hidden])
         o = sigmoid(z[:, 2 * hidden:3 * hidden])
         g = np.tanh(z[:, 3 * hidden:])
-        c_prev, h_prev = c, h
         c = f * c + i * g
-        tc = np.tanh(c)
-        h = o * tc
-        if keep:
-            cache.append((h_prev, c_prev, i, f, o, g, tc))
-    probs = softmax(h @ params["V"] + params["d"])
-    return (probs, h, cache) if keep else probs
+        h = o * np.tanh(c)
+        yield h
+
+
+def forward(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Class probabilities for ``x`` of shape (batch, steps)."""
+    h = np.zeros((len(x), params["U"].shape[0]))
+    for h in states(params, x):
+        pass
+    return softmax(h @ params["V"] + params["d"])
 
 
 def class_after_each_step(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """The likeliest class after every step of ``x``, reading the state out there; shape (batch, steps)."""
-    _, h_last, cache = forward(params, x, keep=True)
-    states = [step[0] for step in cache[1:]] + [h_last]
-    return np.stack([softmax(h @ params["V"] + params["d"]).argmax(axis=1) for h in states], axis=1)
+    found = np.empty(x.shape, dtype=np.int32)
+    for t, h in enumerate(states(params, x)):
+        found[:, t] = softmax(h @ params["V"] + params["d"]).argmax(axis=1)
+    return found
+
 
+class Workspace:
+    """Arrays for the passes over a mini-batch of one shape, with the parts that each step reads and writes.
 
-def loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray, labels: np.ndarray):
-    """Mean cross-entropy of a batch and its gradient for every parameter."""
+    Gates are in the order o, i, f, g, and each series is a column, so the parts are contiguous.  With
+    ``tanh(z / 2) + 1`` for ``2 sigmoid(z)``, one call serves all gates; the factors of 2 go into the weights.
+    """
+
+    def __init__(self, n: int, steps: int, hidden: int) -> None:
+        H = hidden
+        # Twice the state before each step, its input and a one for the bias.
+        self.inputs = np.ones((steps + 1, H + 2, n))
+        self.inputs[0, :H] = 0.0
+        # The four gates, and the cell before the step.
+        self.gates = np.zeros((steps + 1, 5 * H, n))
+        self.tanh_cell = np.empty((steps, H, n))
+        gates, inputs = self.gates, self.inputs
+        self.forward = [(inputs[t], gates[t, :4 * H], gates[t, :3 * H], gates[t, H:3 * H], gates[t, 3 * H:],
+                         gates[t + 1, 4 * H:], self.tanh_cell[t], gates[t, :H], inputs[t + 1, :H]) for t in range(steps)]
+        # How the loss's slope goes from state to cell and gate o, and from cell to i, f, g and the cell before.
+        self.to_cell, self.to_o = np.empty((2, steps, H, n))
+        self.from_cell = np.empty((4, steps, H, n))
+        self.sigmoids, self.curved = np.empty((2, 3, steps, H, n))
+        self.slopes = np.empty((steps, 5 * H, n))
+        self.backward = [(self.to_cell[t], self.to_o[t], self.slopes[t, :H], self.from_cell[:, t],
+                          self.slopes[t, H:].reshape(4, H, n), self.slopes[t, :4 * H], self.slopes[t, 4 * H:])
+                         for t in reversed(range(steps))]
+
+
+ONE, HALF = np.array(1.0), np.array(0.5)
+
+
+def loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray, labels: np.ndarray, space: Workspace | None = None):
+    """Mean cross-entropy of a batch and its gradient for every parameter.
+
+    ``space`` may hold the arrays of an earlier batch of the same shape, which are used again.
+    """
+    W, U, b, V, d = (params[name] for name in PARAM_NAMES)
     n, steps = x.shape
-    hidden = params["U"].shape[0]
-    probs, h_last, cache = forward(params, x, keep=True)
+    H = U.shape[0]
+    space = space or Workspace(n, steps, H)
+    dot, add, multiply, subtract, tanh = np.dot, np.add, np.multiply, np.subtract, np.tanh
+
+    weights = np.concatenate([U * 0.5, W, b[None]]).T
+    weights = np.concatenate([weights[2 * H:3 * H] * 0.5, weights[:2 * H] * 0.5, weights[3 * H:]])
+    space.inputs[:-1, H] = x.T
+    products = np.empty((2 * H, n))
+    new, kept = products[:H], products[H:]
+    for inputs, gates, sigmoids, i_f, g_cell, cell, tanh_cell, o, state in space.forward:
+        dot(weights, inputs, gates)
+        tanh(gates, gates)
+        add(sigmoids, ONE, sigmoids)
+        multiply(i_f, g_cell, products)
+        add(new, kept, cell)
+        multiply(cell, HALF, cell)
+        tanh(cell, tanh_cell)
+        multiply(o, tanh_cell, state)
+
+    h_last = space.inputs[-1, :H].T * 0.5
+    ds = softmax(h_last @ V + d)
     rows = np.arange(n)
-    loss = float(np.mean(-np.log(np.maximum(probs[rows, labels], 1e-10))))
-    ds = probs.copy()
+    loss = float(np.mean(-np.log(np.maximum(ds[rows, labels], 1e-10))))
     ds[rows, labels] -= 1.0
     ds /= n
-    grads = {"V": h_last.T @ ds, "d": ds.sum(axis=0)}
-    dW = np.zeros_like(params["W"])
-    dU = np.zeros_like(params["U"])
-    db = np.zeros_like(params["b"])
-    dh = ds @ params["V"].T
-    dc = np.zeros((n, hidden))
-    U_T = params["U"].T
-    for t in range(steps - 1, -1, -1):
-        h_prev, c_prev, i, f, o, g, tc = cache[t]
-        dc = dc + dh * o * (1.0 - tc * tc)
-        dz = np.concatenate([
-            dc * g * i * (1.0 - i),
-            dc * c_prev * f * (1.0 - f),
-            dh * tc * o * (1.0 - o),
-            dc * i * (1.0 - g * g)], axis=1)
-        dW += x[:, t:t + 1].T @ dz
-        dU += h_prev.T @ dz
-        db += dz.sum(axis=0)
-        dh = dz @ U_T
-        dc = dc * f
-    grads.update({"W": dW, "U": dU, "b": db})
-    return loss, grads
+
+    by_gate = space.gates[:-1].reshape(steps, 5, H, n).transpose(1, 0, 2, 3)
+    o, i, f = multiply(by_gate[:3], HALF, space.sigmoids)
+    curved = subtract(ONE, space.sigmoids, space.curved)
+    multiply(curved, space.sigmoids, curved)
+    multiply(curved[0], space.tanh_cell, space.to_o)
+    multiply(curved[1:], by_gate[3:], space.from_cell[:2])
+    for values, factor, slope in ((by_gate[3], i, space.from_cell[2]), (space.tanh_cell, o, space.to_cell)):
+        multiply(values, values, slope)
+        subtract(ONE, slope, slope)
+        multiply(slope, factor, slope)
+    space.from_cell[3] = f
+
+    back = np.concatenate([U[:, 2 * H:3 * H], U[:, :2 * H], U[:, 3 * H:]], axis=1)
+    d_state, d_cell, part, d_before = np.dot(V, ds.T), np.empty((H, n)), np.empty((H, n)), np.zeros((H, n))
+    for to_cell, to_o, d_o, from_cell, d_others, d_gates, d_next in space.backward:
+        multiply(d_state, to_cell, part)
+        add(d_before, part, d_cell)
+        multiply(d_state, to_o, d_o)
+        multiply(d_cell, from_cell, d_others)
+        dot(back, d_gates, d_state)
+        d_before = d_next
+
+    along = space.inputs[:-1].transpose(1, 0, 2).reshape(H + 2, -1)
+    grads = along @ space.slopes[:, :4 * H].transpose(1, 0, 2).reshape(4 * H, -1).T
+    grads = np.concatenate([grads[:, H:3 * H], grads[:, :H], grads[:, 3 * H:]], axis=1)
+    return loss, {"W": grads[H:H + 1], "U": grads[:H] * 0.5, "b": grads[H + 1], "V": h_last.T @ ds, "d": ds.sum(axis=0)}
 
 
 @dataclass
@@ -173,9 +235,12 @@ def train_batches(weights: np.ndarray, opt: Nadam, batches, hidden: int, classes
     loss is also kept in ``opt.history`` as ``(update, loss)``.
     """
     losses = []
+    spaces: dict[tuple[int, int], Workspace] = {}
     for x, labels in batches:
         params = unflatten(weights, hidden, classes)
-        loss, grads = loss_and_grads(params, x, labels)
+        if x.shape not in spaces:
+            spaces[x.shape] = Workspace(*x.shape, hidden)
+        loss, grads = loss_and_grads(params, x, labels, spaces[x.shape])
         weights = opt.step(weights, flatten(grads))
         losses.append(loss)
         if log_every and int(opt.steps) % log_every == 0:

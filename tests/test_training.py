@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import timeit
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -26,6 +28,48 @@ def test_gradient_matches_finite_differences():
         assert abs((up - down) / 2e-6 - g[k]) < 1e-6
 
 
+def plain_loss_and_grads(params, x, labels):
+    """Back-propagation written out step by step."""
+    n, hidden = len(x), params["U"].shape[0]
+    h, c, steps = np.zeros((n, hidden)), np.zeros((n, hidden)), []
+    for t in range(x.shape[1]):
+        z = x[:, t:t + 1] * params["W"] + h @ params["U"] + params["b"]
+        i, f, o = (lstm.sigmoid(z[:, k * hidden:(k + 1) * hidden]) for k in range(3))
+        g, before, c_before = np.tanh(z[:, 3 * hidden:]), h, c
+        c = f * c + i * g
+        h = o * np.tanh(c)
+        steps.append((x[:, t:t + 1], before, c_before, i, f, o, g, np.tanh(c)))
+    ds = lstm.softmax(h @ params["V"] + params["d"])
+    loss = -np.log(ds[range(n), labels]).mean()
+    ds[range(n), labels] -= 1
+    ds /= n
+    grads = {k: np.zeros_like(v) for k, v in params.items()} | {"V": h.T @ ds, "d": ds.sum(axis=0)}
+    dh, dc = ds @ params["V"].T, 0
+    for inputs, before, c_before, i, f, o, g, tc in reversed(steps):
+        dc = dc + dh * o * (1 - tc * tc)
+        dz = np.hstack([dc * g * i * (1 - i), dc * c_before * f * (1 - f), dh * tc * o * (1 - o), dc * i * (1 - g * g)])
+        grads["W"] += inputs.T @ dz
+        grads["U"] += before.T @ dz
+        grads["b"] += dz.sum(axis=0)
+        dh, dc = dz @ params["U"].T, dc * f
+    return loss, grads
+
+
+def test_mini_batches_take_less_than_half_the_time_of_plain_steps():
+    rng, params = np.random.default_rng(1), lstm.init_params(10, 6, 1)
+    space = lstm.Workspace(10, 60, 10)
+    for _ in range(3):
+        x, y = rng.normal(size=(10, 60)), rng.integers(0, 6, 10)
+        loss, grads = lstm.loss_and_grads(params, x, y, space)
+        plain_loss, plain_grads = plain_loss_and_grads(params, x, y)
+        assert np.isclose(loss, plain_loss, rtol=1e-12)
+        assert all(np.allclose(grads[k], plain_grads[k], rtol=1e-9, atol=1e-14) for k in lstm.PARAM_NAMES)
+        params = {k: v + rng.normal(0, 0.2, v.shape) for k, v in params.items()}
+    plain, fast = (min(timeit.repeat(work, number=10, repeat=15)) for work in (
+        lambda: plain_loss_and_grads(params, x, y), lambda: lstm.loss_and_grads(params, x, y, space)))
+    assert fast < plain / 2
+
+
 def test_one_nadam_step_by_hand():
     opt = lstm.Nadam(rate=0.1, clip=0.5)
     w = opt.step(np.array([1.0, 1.0]), np.array([0.2, 3.0]))
