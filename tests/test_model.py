@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -109,3 +110,13 @@ def test_model_table_round_trip(spark, sf001):
     plain = load_model(table)
     for k in lstm.PARAM_NAMES:
         assert np.array_equal(plain.params[k], model.params[k])
+
+
+def test_classes_after_each_step_keep_no_steps():
+    params, x = lstm.init_params(10, 6, 1), np.random.default_rng(2).normal(size=(4_000, 60))
+    tracemalloc.start()
+    found = lstm.class_after_each_step(params, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(found[:, t], lstm.forward(params, x[:, :t + 1]).argmax(axis=1)) for t in (0, 30, 59))
+    assert peak < 20_000_000
