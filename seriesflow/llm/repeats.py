@@ -6,7 +6,7 @@ is named by the smallest hash among its short groups of bytes, its anchor; equal
 equal anchors.  Neighbouring runs mostly share theirs and travel as one passage.
 
 1. Texts are written as files of a bounded size.  A task for each file lists its anchors.
-2. Anchors are dealt to buckets, which tell each file which of them other documents have.
+2. Anchors are dealt to buckets, which send each file back those that other documents have.
 3. Each file sends the passages of these anchors, equal ones once, to the anchor's bucket.  There
    a run-length index (``run_index``) names the first document with each run of ``span`` bytes.
 4. Each file marks what earlier documents have, and gives back the rest.
@@ -42,7 +42,8 @@ BUCKET_BYTES, INDEX_BYTES = 128_000_000, 300_000
 CROWD = 1_000_000
 #: Runs of ``span`` bytes that travel as one passage, so that a bit for each fits in a number.
 MAX_RUNS = 64
-ROWS_AT_ONCE = 256
+#: Few enough that the hashes of these texts stay in a core's cache.
+ROWS_AT_ONCE = 32
 NO_ID = np.iinfo(np.int64).min
 BYTE_HASHES = np.array([xxhash.xxh64_intdigest(bytes([i])) for i in range(256)], dtype=np.uint64)
 FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -133,6 +134,7 @@ def judge_anchors(rows: list[tuple[np.ndarray, np.ndarray]], crowd: int = CROWD)
 class Passages:
     """The passages of a file whose anchors other documents have; equal ones are one entry.
 
+    ``anchors`` are those, sorted, and ``judged`` what :func:`judge_anchors` says of each.
     ``texts``, ``key`` and ``first`` (the smallest id) describe the entries.  ``places`` holds, for each
     ``Texts`` of the file, where passages start, how many runs they have, their entries and ids.
     """
@@ -142,7 +144,8 @@ class Passages:
         self.places, keys = [], []
         for texts in read_texts(path):
             starts, counts, own, documents = anchored_runs(texts, span)
-            code = judged[np.searchsorted(anchors, own)] if len(own) else own
+            place = np.minimum(np.searchsorted(anchors, own), len(anchors) - 1)
+            code = np.where(anchors[place] == own, judged[place], 0) if len(anchors) else np.zeros(len(own), np.uint8)
             data = texts.data.tobytes()
             single, _ = cut_runs(starts[code == 2], counts[code == 2], 1)
             at = np.r_[starts[code == 1], single]
@@ -265,16 +268,15 @@ def remove_repeats(docs: DataFrame, span: int = 50, id_col: str = "doc_id", text
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _grouped(batches, "bucket").items():
             judged = judge_anchors([(np.frombuffer(r["numbers"], np.uint64), np.frombuffer(r["codes"], np.uint8)) for r in rows], crowd)
-            yield _batch([(JUDGED, bucket, r["file"], None, j.tobytes(), None) for r, j in zip(rows, judged)])
+            yield _batch([(JUDGED, bucket, r["file"], np.frombuffer(r["numbers"], np.uint64)[j > 0].tobytes(), j[j > 0].tobytes(), None)
+                          for r, j in zip(rows, judged)])
 
     def passages_of(path: str, messages: list[dict]) -> Passages:
-        anchors, _ = list_anchors(path, span)
-        bucket = bucket_of(anchors, buckets)
-        judged = np.zeros(len(bucket), dtype=np.uint8)
-        for m in messages:
-            if m["kind"] == JUDGED:
-                judged[bucket == m["bucket"]] = np.frombuffer(m["codes"], np.uint8)
-        return Passages(path, span, anchors, judged, buckets)
+        found = [m for m in messages if m["kind"] == JUDGED]
+        anchors = np.frombuffer(b"".join(m["numbers"] for m in found), np.uint64)
+        judged = np.frombuffer(b"".join(m["codes"] for m in found), np.uint8)
+        order = np.argsort(anchors)
+        return Passages(path, span, anchors[order], judged[order], buckets)
 
     def send_passages(path: str, file: int, messages: list[dict]) -> Iterator[pa.RecordBatch]:
         found = passages_of(path, messages)

@@ -42,10 +42,22 @@ class RunIndex:
         opening = np.flatnonzero(np.r_[True, shorter[1:] != shorter[:-1]])
         self.shortened = np.repeat(opening, np.diff(np.r_[opening, len(shorter)]))
         by_symbol = ranked(symbols, bits)[0]
-        self.ranked = symbols[by_symbol] * len(symbols) + by_symbol
+        self.symbols, self.ranked = symbols, symbols[by_symbol] * len(symbols) + by_symbol
         sizes = np.diff(np.r_[self.rows, len(self.text)])[by_symbol]
         # The run that holds the first suffix that a symbol in front of a run leads to.
         self.leads_to = np.searchsorted(self.rows, np.r_[0, np.cumsum(sizes)])
+        self.from_own = np.empty_like(by_symbol)
+        self.from_own[by_symbol] = self.leads_to[:-1]
+
+    def step(self, run: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The first run of the suffixes that ``symbol`` makes of those from ``run`` on.
+
+        Mostly the run itself has the symbol; only for others is the next one with it searched.
+        """
+        after = self.from_own[run]
+        other = np.flatnonzero(self.symbols[run] != symbol)
+        after[other] = self.leads_to[np.searchsorted(self.ranked, symbol[other] * len(self.rows) + run[other])]
+        return after
 
     def first_owners(self) -> np.ndarray:
         """For each place in ``text``: the first passage with the ``span`` bytes that start there; -1 near ends.
@@ -59,7 +71,7 @@ class RunIndex:
         run = np.zeros(len(at), dtype=np.int64)
         for step, active in enumerate(going):
             at, run = at[:active] - 1, run[:active]
-            run = self.leads_to[np.searchsorted(self.ranked, self.text[at] * len(self.rows) + run)]
+            run = self.step(run, self.text[at])
             if step + 1 >= self.span:
                 owners[at] = self.samples[run]
                 run = self.shortened[run]

@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from seriesflow.llm import repeats
@@ -64,6 +66,18 @@ def test_equals_a_search_of_all_earlier_documents(spark, monkeypatch, seed, file
     assert 0 < sum(w[1] for w in want.values()) < sum(w[0] for w in want.values())
 
 
+def test_passages_need_only_the_anchors_that_others_have(tmp_path):
+    text = "".join(random.Random(7).choices("abcdefgh ", k=2_000))
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": [text, "x" + text[500:700]]}), tmp_path / "texts.parquet")
+    path = f"file://{tmp_path}/texts.parquet"
+    anchors, codes = repeats.list_anchors(path, 50)
+    shared = codes >= 64
+    assert 0 < shared.sum() < len(anchors) / 2
+    found = repeats.Passages(path, 50, anchors[shared], np.ones(shared.sum(), np.uint8), 4)
+    assert set(found.key.tolist()) == set(anchors[shared].tolist())
+    assert not repeats.Passages(path, 50, anchors[:0], codes[:0], 4).texts
+
+
 def test_crowded_anchors_are_split():
     anchors = np.arange(3, dtype=np.uint64)
     judged = repeats.judge_anchors([(anchors, np.array([0, 64 + 20, 0], np.uint8)), (anchors[:1], np.array([0], np.uint8))])
