@@ -22,6 +22,7 @@ PROFILE_LENGTH = 400
 SPACE = 32
 #: Bits of a code point; an n-gram of up to three letters fits one number.
 BITS = 21
+CHARS_AT_ONCE = 500_000
 #: Whether each code point is a letter; none is beyond the last.
 LETTERS = np.fromiter((chr(i).isalpha() for i in range(0x32400)), dtype=bool)
 
@@ -48,6 +49,30 @@ def _most_frequent(grams: np.ndarray, counts: np.ndarray, length: int) -> np.nda
     return grams[np.argsort(-counts.astype(np.int64), kind="stable")[:length]]
 
 
+def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(lang, gram, n)`` for batches of ``(text, lang)``; a language has several counts of an n-gram to add up.
+
+    Texts are counted together until they have ``CHARS_AT_ONCE`` characters, as each takes about a hundred bytes.
+    """
+    def counted(lang: str, texts: list[str]) -> pa.RecordBatch:
+        grams, counts = ngrams("\n".join(texts))
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
+                                           pa.array(counts.astype(np.int64))], names=["lang", "gram", "n"])
+
+    for batch in batches:
+        waiting: dict[str, list[str]] = {}
+        chars: dict[str, int] = {}
+        for text, lang in zip(*batch.columns):
+            text, lang = text.as_py(), lang.as_py()
+            waiting.setdefault(lang, []).append(text)
+            chars[lang] = chars.get(lang, 0) + len(text)
+            if chars[lang] >= CHARS_AT_ONCE:
+                yield counted(lang, waiting.pop(lang))
+                del chars[lang]
+        for lang, texts in waiting.items():
+            yield counted(lang, texts)
+
+
 def fit_profiles(labelled: DataFrame, max_rows: int = 20_000, length: int = PROFILE_LENGTH,
                  text_col: str = "text", lang_col: str = "lang") -> dict[str, list[int]]:
     """The profile of every language in ``labelled``, from about ``max_rows`` of its rows.
@@ -57,18 +82,7 @@ def fit_profiles(labelled: DataFrame, max_rows: int = 20_000, length: int = PROF
     sample = bounded_sample(labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
                             .where("text IS NOT NULL AND lang IS NOT NULL"), max_rows, "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: dict[str, list[str]] = {}
-            for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
-                texts.setdefault(lang, []).append(text)
-            for lang, own in texts.items():
-                grams, counts = ngrams("\n".join(own))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)),
-                     pa.array(counts.astype(np.int64))], names=["lang", "gram", "n"])
-
-    counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(
+    counted = sample.mapInArrow(count_ngrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(
         F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     profiles: dict[str, list[int]] = {}

@@ -1,7 +1,12 @@
 """Language identification: n-grams by hand, distances, and accuracy on short texts."""
 
+import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
+from seriesflow.llm import language
 from seriesflow.llm.language import BITS, fit_profiles, identify_language, ngrams
 
 TEXTS = {
@@ -42,3 +47,18 @@ def test_distance_tells_unknown_scripts(spark):
     table = spark.createDataFrame([("Ελληνικά",), ("to",), ("der",), ("7",)], "text string")
     far = [r.far for r in identify_language(table, profiles, distance_col="far").collect()]
     assert far[0] == far[3] == 1 and far[1] < 1 and far[2] < 1
+
+
+def test_counting_ngrams_takes_little_memory():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefg hij", k=2_000)) for _ in range(2_000)]
+    batch = pa.record_batch({"text": texts, "lang": ["x", "y"] * 1_000})
+    tracemalloc.start()
+    found = Counter()
+    for part in language.count_ngrams(iter([batch])):
+        for lang, gram, n in zip(*(c.to_pylist() for c in part.columns)):
+            found[lang, gram] += n
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["x", ord("a")] == sum(t.count("a") for t in texts[::2])
+    assert peak < 100_000_000
