@@ -25,13 +25,15 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
-def bounded_sample(df: DataFrame, max_rows: int, key: str) -> DataFrame:
+def bounded_sample(df: DataFrame, max_rows: int, key: str, counted: DataFrame | None = None) -> DataFrame:
     """The different rows of ``df``, or those of about ``max_rows`` values of ``key`` if it has more.
 
     Values are chosen by their hash, and copies of a row count once, so the same rows come out for
-    the same table under any partitioning, however large it is.
+    the same table under any partitioning, however large it is.  ``counted`` may hold a hash of each row's
+    ``key`` as its only column, where that is cheaper to count than ``df``.
     """
-    values = df.agg(F.approx_count_distinct(key)).first()[0]
+    hashes = counted if counted is not None else df.select(key)
+    values = hashes.agg(F.approx_count_distinct(hashes.columns[0])).first()[0]
     if values > max_rows:
         df = df.where(F.xxhash64(F.col(key), F.lit("sample")) < int(2**64 * max_rows / values) - 2**63)
     return df.distinct()

@@ -102,15 +102,19 @@ class RuleModel:
 
 
 def fit_rules(labelled: DataFrame, max_rows: int = 20_000, trees: int = 12, depth: int = 3, penalty: float = 0.002,
-              text_col: str = "text", label_col: str = "quality") -> RuleModel:
+              text_col: str = "text", label_col: str = "quality", hash_col: str | None = None) -> RuleModel:
     """Learn rules from labelled texts, of which about ``max_rows`` are used.
 
     Rows without a label are ignored.  If all labels are equal, or there are none, the
     model has no rules and gives everything the smoothed share of label 1.
+
+    ``hash_col`` may name a hash of the text.  If it was added before the texts were joined with their labels,
+    only the texts of the sample are shuffled.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")).where(
         "label IS NOT NULL")
-    measured, names = with_statistics(bounded_sample(usable, max_rows, "text"))
+    hashes = labelled.where(F.col(label_col).isNotNull()).select(hash_col) if hash_col else None
+    measured, names = with_statistics(bounded_sample(usable, max_rows, "text", hashes))
     sample = stored(measured.drop("text"), "text-statistics")
     sample = sample.coalesce(TRAINING_TASKS).persist()
     good, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()

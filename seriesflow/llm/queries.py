@@ -46,8 +46,9 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Score all documents for quality, learning from three quarters of the labelled ones."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    learnt = docs.where(fold("doc_id", 4) != 2).join(read_table(spark, base, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality.score_quality(docs, quality.fit_rules(learnt), score_col="score")
+    labels = read_table(spark, base, "labels").select("doc_id", "quality")
+    learnt = docs.where(fold("doc_id", 4) != 2).withColumn("text_hash", F.xxhash64("text")).join(labels, "doc_id")
+    scored = quality.score_quality(docs, quality.fit_rules(learnt, hash_col="text_hash"), score_col="score")
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -16,5 +16,11 @@ def test_a_common_text_counts_once(spark):
     assert bounded_sample(table.limit(0), 100, "text").count() == 0
 
 
+def test_hashes_may_be_counted_instead_of_texts(spark):
+    table = spark.range(2_000).selectExpr("CAST(id % 1000 AS STRING) AS text", "xxhash64(CAST(id % 1000 AS STRING)) AS hash")
+    found = [r.text for r in bounded_sample(table.select("text"), 100, "text", table.select("hash")).collect()]
+    assert 60 <= len(found) == len(set(found)) <= 150
+
+
 def test_unused_names(spark):
     assert unused_name(spark.createDataFrame([(1, 2)], "_Score int, _score_ int"), "_score") == "_score__"
