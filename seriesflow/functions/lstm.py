@@ -108,24 +108,26 @@ def class_after_each_step(params: dict[str, np.ndarray], x: np.ndarray) -> np.nd
 class Workspace:
     """Arrays for the passes over a mini-batch of one shape, with the parts that each step reads and writes.
 
+    Series lie along the last axis, so each gate is one piece of memory, and neighbours share a call.
     With ``tanh(z / 2) + 1`` for ``2 sigmoid(z)``, one call serves all gates; the factors of 2 are exact and go
     into the weights.  Products and sums keep the order of the formulas, so results are those of plain steps to the last bit.
     """
 
     def __init__(self, n: int, steps: int, hidden: int) -> None:
         H = hidden
-        self.gates, self.slopes = np.empty((2, steps, n, 4 * H))
-        # Twice the state, and the cell, before each step and after the last.
-        self.states, self.cells = np.zeros((2, steps + 1, n, H))
-        self.tanh_cell, self.to_cell, self.o, self.f = np.empty((4, steps, n, H))
-        # The slope at each gate is that of its cell or state, times these in turn.
-        self.first, self.second, self.third = np.ones((3, steps, n, 4 * H))
-        self.forward = [(self.states[t], z, z[:, :H], z[:, H:2 * H], z[:, 2 * H:3 * H], z[:, 3 * H:],
-                         self.cells[t], self.cells[t + 1], self.tanh_cell[t], self.states[t + 1])
-                        for t, z in enumerate(self.gates)]
-        self.backward = [(self.o[t], self.to_cell[t], self.first[t].reshape(n, 4, H), self.slopes[t].reshape(n, 4, H),
-                          self.tanh_cell[t], self.slopes[t, :, 2 * H:3 * H], self.second[t], self.third[t], self.slopes[t], self.f[t])
-                         for t in reversed(range(steps))]
+        # The gates i, f, o, g of each step, then the cell before it.
+        self.gates = np.zeros((steps + 1, 5 * H, n))
+        # Twice the state before each step and after the last.
+        self.states = np.zeros((steps + 1, H, n))
+        self.tanh_cell, self.to_cell = np.empty((2, steps, H, n))
+        # What the slopes of state and cell are multiplied by: on the way to the cell before, and to the gates o and g.
+        self.onward, self.to_gates = np.zeros((2, steps, 2 * H, n))
+        self.second, self.third = np.empty((steps, 4 * H, n)), np.empty((steps, 3 * H, n))
+        self.slopes = np.empty((steps, n, 4 * H))
+        self.forward = [(self.states[t], z[:4 * H], z[:3 * H], z[:2 * H], z[3 * H:], self.gates[t + 1, 4 * H:],
+                         self.tanh_cell[t], z[2 * H:3 * H], self.states[t + 1]) for t, z in enumerate(self.gates[:-1])]
+        self.backward = [(self.onward[t], self.to_cell[t], self.gates[t, 3 * H:4 * H], self.gates[t, 4 * H:], self.to_gates[t],
+                          self.second[t], self.third[t], self.slopes[t], self.slopes[t].T) for t in reversed(range(steps))]
 
 
 ONE, HALF = np.array(1.0), np.array(0.5)
@@ -140,56 +142,62 @@ def loss_and_grads(params: dict[str, np.ndarray], x: np.ndarray, labels: np.ndar
     n, steps = x.shape
     H = U.shape[0]
     space = space or Workspace(n, steps, H)
-    dot, matmul, add, multiply, subtract, tanh = np.dot, np.matmul, np.add, np.multiply, np.subtract, np.tanh
+    dot, matmul, add, multiply, subtract, tanh, copy = np.dot, np.matmul, np.add, np.multiply, np.subtract, np.tanh, np.copyto
 
     scale = np.repeat([0.5, 1.0], [3 * H, H])
-    weights, bias, one_more = U * (scale * 0.5), np.tile(b * scale, (n, 1)), np.tile(np.repeat([1.0, 0.0], [3 * H, H]), (n, 1))
-    new, kept = np.empty((2, n, H))
-    for inputs, (state, z, i, f, o, g, before, cell, tanh_cell, after) in zip(x.T[:, :, None] * (W * scale), space.forward):
-        dot(state, weights, z)
+    weights, bias = (U * (scale * 0.5)).T, np.repeat(b * scale, n).reshape(4 * H, n)
+    parts, cell = np.empty((2 * H, n)), np.empty((H, n))
+    new, kept = parts[:H], parts[H:]
+    for inputs, (state, z, sigmoids, i_f, g_cell, after, tanh_cell, o, next_state) in zip(
+            np.ascontiguousarray(x.T)[:, None] * (W * scale).T, space.forward):
+        dot(weights, state, z)
         add(inputs, z, z)
         add(z, bias, z)
         tanh(z, z)
-        add(z, one_more, z)
-        multiply(f, before, kept)
-        multiply(i, g, new)
+        add(sigmoids, ONE, sigmoids)
+        multiply(i_f, g_cell, parts)
         add(kept, new, cell)
-        multiply(cell, HALF, cell)
-        tanh(cell, tanh_cell)
-        multiply(o, tanh_cell, after)
+        multiply(cell, HALF, after)
+        tanh(after, tanh_cell)
+        multiply(o, tanh_cell, next_state)
 
-    h_last = space.states[-1] * 0.5
+    h_last = np.ascontiguousarray(space.states[-1].T) * 0.5
     ds = softmax(h_last @ V + d)
     rows = np.arange(n)
     loss = float(np.mean(-np.log(np.maximum(ds[rows, labels], 1e-10))))
     ds[rows, labels] -= 1.0
     ds /= n
 
-    first, second, third, g = space.first, space.second, space.third, space.gates[:, :, 3 * H:]
-    multiply(space.gates[:, :, :3 * H], HALF, second[:, :, :3 * H])
-    subtract(ONE, g * g, second[:, :, 3 * H:])
-    subtract(ONE, second[:, :, :3 * H], third[:, :, :3 * H])
-    first[:, :, :H], first[:, :, H:2 * H], first[:, :, 3 * H:] = g, space.cells[:-1], second[:, :, :H]
-    space.f[:], space.o[:] = second[:, :, H:2 * H], second[:, :, 2 * H:3 * H]
+    second, g = space.second, space.gates[:-1, 3 * H:4 * H]
+    multiply(space.gates[:-1, :3 * H], HALF, second[:, :3 * H])
+    subtract(ONE, g * g, second[:, 3 * H:])
+    subtract(ONE, second[:, :3 * H], space.third)
+    space.onward[:, :H], space.onward[:-1, H:] = second[:, 2 * H:3 * H], second[1:, H:2 * H]
+    space.to_gates[:, :H], space.to_gates[:, H:] = space.tanh_cell, second[:, :H]
     multiply(space.tanh_cell, space.tanh_cell, space.to_cell)
     subtract(ONE, space.to_cell, space.to_cell)
 
-    d_state, d_cell, part, back = ds @ V.T, np.zeros((n, H)), np.empty((n, H)), U.T
-    from_cell = d_cell[:, None]
-    for o, to_cell, factors, d_gates, tanh_cell, d_o, second, third, dz, f in space.backward:
-        multiply(d_state, o, part)
-        multiply(part, to_cell, part)
-        add(d_cell, part, d_cell)
-        multiply(from_cell, factors, d_gates)
-        multiply(d_state, tanh_cell, d_o)
+    # The slopes of state and cell, and of the gates.
+    both, dz, d_state, back = np.zeros((2 * H, n)), np.empty((4 * H, n)), np.empty((n, H)), U.T
+    state, cell, turned, sigmoids = both[:H], both[H:], d_state.T, dz[:3 * H]
+    d_i, d_f, d_o_g = dz[:H], dz[H:2 * H], dz[2 * H:]
+    copy(state, (ds @ V.T).T)
+    for onward, to_cell, g, before, to_gates, second, third, slopes, slopes_turned in space.backward:
+        multiply(both, onward, parts)
+        multiply(new, to_cell, new)
+        add(kept, new, cell)
+        multiply(cell, g, d_i)
+        multiply(cell, before, d_f)
+        multiply(both, to_gates, d_o_g)
         multiply(dz, second, dz)
-        multiply(dz, third, dz)
-        dot(dz, back, d_state)
-        multiply(d_cell, f, d_cell)
+        multiply(sigmoids, third, sigmoids)
+        copy(slopes_turned, dz)
+        dot(slopes, back, d_state)
+        copy(state, turned)
 
     # Added up from the last step to the first.
     slopes, states = space.slopes[::-1], (space.states[:-1] * 0.5)[::-1]
-    return loss, {"W": add.reduce(matmul(x.T[::-1, None], slopes)), "U": add.reduce(matmul(states.transpose(0, 2, 1), slopes)),
+    return loss, {"W": add.reduce(matmul(x.T[::-1, None], slopes)), "U": add.reduce(matmul(states, slopes)),
                   "b": add.reduce(add.reduce(slopes, axis=1)), "V": h_last.T @ ds, "d": ds.sum(axis=0)}
 
 

@@ -70,6 +70,11 @@ def test_mini_batches_are_faster_than_plain_steps_and_give_the_same():
     assert fast < 0.7 * plain
 
 
+def test_each_step_reads_and_writes_whole_pieces_of_memory():
+    # NumPy takes about three times as long for a small array with gaps.
+    assert all(part.flags.c_contiguous for step in lstm.Workspace(10, 60, 10).forward for part in step)
+
+
 def test_one_nadam_step_by_hand():
     opt = lstm.Nadam(rate=0.1, clip=0.5)
     w = opt.step(np.array([1.0, 1.0]), np.array([0.2, 3.0]))
