@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+import time
 import timeit
 
 import numpy as np
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions import lstm
 from seriesflow.operators.dataset import assign_minibatches
-from seriesflow.operators.training import TrainConfig, mini_batches, store_shards, train_classifier
+from seriesflow.operators.training import (
+    SHARD_RESULT, TrainConfig, mini_batches, shard_trainer, store_shards, train_classifier, train_in_jvm, train_models)
 
 
 def test_gradient_matches_finite_differences():
@@ -128,3 +131,33 @@ def test_every_shard_has_its_own_sorted_partition(spark):
         order = [(r.batch_no, r.pos) for r in rows if r.shard == shard]
         assert order == sorted(order)
     assert len(rows) == 120
+
+
+def test_java_and_numpy_train_the_same_models(spark):
+    df = made_up_series(spark)
+    # The last mini-batch has 7 series.
+    train, validate = assign_minibatches(df.where("seq_no < 97"), 10), df.where("seq_no >= 97")
+    config = TrainConfig(hidden=4, classes=2, epochs=3, shards=2, log_every=3)
+    both = [train_models(train, validate, 0.0, 1.0, dataclasses.replace(config, jvm=jvm), (0.05, 0.01), 20) for jvm in (True, False)]
+    for java, plain in zip(*both):
+        assert np.allclose(lstm.flatten(java.model.params), lstm.flatten(plain.model.params), rtol=0, atol=1e-9)
+        for a, b in ((java.history, plain.history), (java.updates, plain.updates)):
+            a, b = (np.array(sorted(map(tuple, rows.drop("run").collect()))) for rows in (a, b))
+            assert a.size and np.allclose(a, b, rtol=0, atol=1e-9)
+
+
+def test_long_epochs_in_java_take_less_than_half_the_time_of_numpy(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("seq_no"), F.pmod("id", F.lit(6)).cast("int").alias("label"),
+        F.transform(F.sequence(F.lit(1), F.lit(60)), lambda t: F.sin(t * (F.col("id") % 6 + 1) + F.col("id"))).alias("values"))
+    config, weights = TrainConfig(), lstm.flatten(lstm.init_params(10, 6, 1))
+    stored = store_shards(assign_minibatches(rows, 10).select("label", "values", "batch_no", "pos"), 1)
+    state = {"weights": weights, "m": np.zeros(weights.size), "v": np.zeros(weights.size), "steps": 0.0}
+    shipped, seconds = spark.sparkContext.broadcast([state]), []
+    for trained in (train_in_jvm(stored, [state], config, (0.01,)),
+                    stored.mapInPandas(shard_trainer(shipped, config, (0.01,)), SHARD_RESULT)):
+        begun = time.perf_counter()
+        found = trained.first()
+        seconds.append(time.perf_counter() - begun)
+        assert (found.rows, found.batches, len(found.logged)) == (20_000, 2_000, 100)
+    assert seconds[0] < 0.5 * seconds[1]
